@@ -9,7 +9,10 @@ table behind.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline import schemas
@@ -60,6 +63,9 @@ class FeedTables:
 # files large and lets date-bounded reads prune whole folders.
 DATE_PARTITIONED = {"events", "lineups"}
 
+# Hash-bucket column of tables whose rows are replaced per key.
+BUCKET_COLUMN = "key_bucket"
+
 
 class TableStore:
     """A writable folder of Parquet tables (``<root>/<name>``)."""
@@ -97,6 +103,30 @@ class TableStore:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*by).parquet(self.path(name))
 
+    def replace_keys(self, name: str, rows: DataFrame, key: str, buckets: int = 64) -> None:
+        """Replace every ``key`` value present in ``rows``; other keys stay.
+
+        The table is partitioned by a hash bucket of ``key``.  Only buckets
+        that ``rows`` touches are rewritten: their surviving rows plus the
+        new rows are staged first, then swapped in with a dynamic partition
+        overwrite, so the table is never read and overwritten in one job.
+        """
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias(BUCKET_COLUMN)
+        incoming = rows.select("*", bucket)
+        if self.exists(name):
+            old = self.spark.read.parquet(self.path(name))
+            touched = incoming.select(BUCKET_COLUMN).distinct()
+            kept = (old.join(touched, BUCKET_COLUMN, "left_semi")
+                    .join(incoming.select(key).distinct(), key, "left_anti"))
+            merged = incoming.unionByName(kept.select(*incoming.columns))
+        else:
+            merged = incoming
+        staging = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
+        merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(BUCKET_COLUMN).parquet(self.path(name))
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
         if schema is not None:
