@@ -74,3 +74,42 @@ def competition_catalog(competitions: DataFrame) -> DataFrame:
     first = Window.partitionBy(*keys)
     with_first = competitions.withColumn("first_seen", F.min("ingestion_date").over(first))
     return unambiguous_newest(with_first, keys)
+
+
+# Reference SQL fragments (DuckDB) for the same snapshot rules, used by the
+# reports' reference queries.
+CURRENT_EVENTS_SQL = """current_events AS (
+  SELECT DISTINCT * EXCLUDE (newest) FROM (
+    SELECT *, max(ingestion_date) OVER (PARTITION BY match_id) AS newest FROM match_events)
+  WHERE ingestion_date = newest
+)"""
+
+CURRENT_MATCHES_SQL = """current_matches AS (
+  SELECT * EXCLUDE (n) FROM (
+    SELECT *, count(*) OVER (PARTITION BY match_id) AS n FROM (
+      SELECT DISTINCT * EXCLUDE (newest) FROM (
+        SELECT *, max(ingestion_date) OVER (PARTITION BY match_id) AS newest FROM match_records)
+      WHERE ingestion_date = newest))
+  WHERE n = 1
+)"""
+
+CURRENT_LINEUPS_SQL = """current_lineups AS (
+  SELECT * EXCLUDE (newest) FROM (
+    SELECT *, max(ingestion_date) OVER (PARTITION BY match_id) AS newest FROM starting_lineups)
+  WHERE ingestion_date = newest
+)"""
+
+CURRENT_EVENTS_SNAPSHOT_SQL = "WITH " + CURRENT_EVENTS_SQL + " SELECT * FROM current_events"
+
+MERGE_MATCH_SNAPSHOTS_SQL = "WITH " + CURRENT_MATCHES_SQL + " SELECT * FROM current_matches"
+
+COMPETITION_CATALOG_SQL = """
+SELECT * EXCLUDE (n) FROM (
+  SELECT *, count(*) OVER (PARTITION BY competition_id, season_id) AS n FROM (
+    SELECT DISTINCT * EXCLUDE (newest) FROM (
+      SELECT *, max(ingestion_date) OVER (PARTITION BY competition_id, season_id) AS newest,
+             min(ingestion_date) OVER (PARTITION BY competition_id, season_id) AS first_seen
+      FROM competition_seasons)
+    WHERE ingestion_date = newest))
+WHERE n = 1
+"""
