@@ -108,6 +108,16 @@ def is_empty_iterable(v: Column) -> Column:
             | (t.startswith("OBJECT") & (F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 0)))
 
 
+def is_empty_object(v: Column) -> Column:
+    """``{}``: a root that holds no records and is not an error."""
+    return is_object(v) & (F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 0)
+
+
+def as_strict_int(v: Column) -> Column:
+    """An integral number (fractions truncated) or digit text; booleans are not integers."""
+    return F.when(type_name(v) != "BOOLEAN", as_int(v))
+
+
 def location_xy(location: Column) -> tuple[Column, Column, Column]:
     """(x, y, ok) from a ``location`` array: elements 0 and 1 as doubles.
 

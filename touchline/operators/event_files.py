@@ -101,7 +101,7 @@ def parse_event_files(files: DataFrame) -> DataFrame:
         F.when(gate_ok & utf8_ok, J.strict_parse(text)).alias("_root"))
     root = F.col("_root")
     arr = J.as_array(root)
-    items = F.when(arr.isNotNull(), arr).when(J.is_empty_iterable(root), _empty_variants())
+    items = F.when(arr.isNotNull(), arr).when(J.is_empty_object(root), _empty_variants())
     first_bad = F.array_position(F.transform(F.col("_annotated"), lambda a: a["bad"]), True)
 
     staged = parsed.select(

@@ -26,8 +26,7 @@ def parse_array_files(files: DataFrame, element_ok: Callable[[Column], Column])
     """``path, date_text, reason, elements`` for files holding one JSON array.
 
     ``elements`` keeps the elements before the first one for which
-    ``element_ok`` is false; ``[]``, ``{}`` and ``""`` give no elements and
-    no error.
+    ``element_ok`` is false; ``[]`` and ``{}`` give no elements and no error.
     """
     content = F.col("content")
     is_binary = dict(files.dtypes)["content"] == "binary"
@@ -38,7 +37,7 @@ def parse_array_files(files: DataFrame, element_ok: Callable[[Column], Column])
         F.when(utf8_ok, J.strict_parse(content.cast("string"))).alias("_root"))
     root = F.col("_root")
     arr = J.as_array(root)
-    items = F.when(arr.isNotNull(), arr).when(J.is_empty_iterable(root), F.array().cast("array<variant>"))
+    items = F.when(arr.isNotNull(), arr).when(J.is_empty_object(root), F.array().cast("array<variant>"))
     with_items = staged.select("path", "date_text", "_utf8_ok", "_root", items.alias("_items"))
     items = F.col("_items")
     first_bad = F.array_position(F.transform(items, lambda e: ~element_ok(e)), True)

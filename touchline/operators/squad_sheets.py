@@ -34,7 +34,7 @@ def _position_rows(p: Column) -> Column:
 
     def one(q: Column, k: Column) -> Column:
         return F.struct((k + 1).alias("qi"), (~J.is_object(q)).alias("bad"),
-                        J.as_int(J.get(q, "$.position_id")).alias("position_id"),
+                        J.as_strict_int(J.get(q, "$.position_id")).alias("position_id"),
                         J.as_text(J.get(q, "$.position")).alias("position_name"),
                         J.as_text(J.get(q, "$.start_reason")).alias("start_reason"))
 
@@ -46,7 +46,7 @@ def _position_rows(p: Column) -> Column:
 
 
 def _player(p: Column, j: Column) -> Column:
-    pid = J.as_int(J.get(p, "$.player_id"))
+    pid = J.as_strict_int(J.get(p, "$.player_id"))
     is_obj = J.is_object(p)
     skip = is_obj & pid.isNull()
     raw = J.get(p, "$.positions")
@@ -54,12 +54,12 @@ def _player(p: Column, j: Column) -> Column:
     return F.struct(
         (j + 1).alias("pi"), bad.alias("bad"), pid.alias("player_id"),
         J.as_text(J.get(p, "$.player_name")).alias("player_name"),
-        J.as_int(J.get(p, "$.jersey_number")).alias("jersey_number"),
+        J.as_strict_int(J.get(p, "$.jersey_number")).alias("jersey_number"),
         F.when(~skip & ~bad, _position_rows(p)).otherwise(_empty(_ROW_TYPE)).alias("rows"))
 
 
 def _team(t: Column, i: Column) -> Column:
-    tid = J.as_int(J.get(t, "$.team_id"))
+    tid = J.as_strict_int(J.get(t, "$.team_id"))
     is_obj = J.is_object(t)
     skip = is_obj & tid.isNull()
     raw = J.get(t, "$.lineup")

@@ -8,6 +8,7 @@ is the newest one when it is unambiguous.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import event_reports as ER
 from touchline.operators import history as H
@@ -15,7 +16,9 @@ from touchline.operators import match_reports as MR
 from touchline.operators import player_reports as PR
 from touchline.operators import sequences as SEQ
 from touchline.operators import snapshots as S
+from touchline.operators import squad_sheets as SQ
 from touchline.plans.common import feed
+from touchline.plans.loading import SQUAD_RUN_DATE
 
 
 def _current(spark: SparkSession, root: str):
@@ -177,3 +180,23 @@ def silver_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def competition_catalog(spark: SparkSession, root: str) -> DataFrame:
     return S.competition_catalog(feed(spark, root).competitions())
+
+
+# --- squad sheets ------------------------------------------------------------
+
+def _squad_rows(spark: SparkSession, root: str):
+    parsed = SQ.parse_squad_sheets(feed(spark, root).squad_sheets())
+    return parsed, SQ.squad_rows(parsed, F.lit(SQUAD_RUN_DATE))
+
+
+def multi_position_players(spark: SparkSession, root: str) -> DataFrame:
+    _, rows = _squad_rows(spark, root)
+    return PR.multi_position_players(rows.drop("start_reason"))
+
+
+def squad_sheet_vs_lineup(spark: SparkSession, root: str) -> DataFrame:
+    """Starters named by the squad sheets (failed sheets give none) against lineups."""
+    parsed, _ = _squad_rows(spark, root)
+    good = parsed.filter(F.col("reason").isNull())
+    starters = SQ.squad_rows(good, F.lit(SQUAD_RUN_DATE)).filter(F.col("start_reason") == "Starting XI")
+    return PR.squad_sheet_vs_lineup(starters, S.current_lineups(feed(spark, root).lineups()))
