@@ -1,25 +1,31 @@
 """Snapshot handling: the newest snapshot of each match or competition season.
 
 Silver tables are append-only, so a match appears once per snapshot date and
-again for every rerun of a load.  The helpers here pick the newest snapshot
-with a window partitioned by the key, which is one shuffle on ``match_id``;
-exact duplicates are then dropped and later aggregations on ``match_id``
-(plus other columns) reuse that partitioning instead of shuffling again.
+again for every rerun of a load.  The newest snapshot date of each key is an
+aggregate (partially aggregated before its shuffle, one row per key), and the
+rows of that date are kept with a semi join on ``(key, date)``: adaptive
+execution broadcasts the date table when it is small and splits skewed
+partitions when it is not, so a match with a huge number of stored copies
+never lands in a single task.  Exact duplicates are then dropped with a
+hash aggregate whose map-side half collapses copies before they move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _keys(keys: list[str] | str) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
 def newest_snapshot(df: DataFrame, keys: list[str] | str = "match_id",
                     date_col: str = "ingestion_date") -> DataFrame:
     """Rows whose ``date_col`` is the greatest for their key."""
-    keys = [keys] if isinstance(keys, str) else keys
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("__newest", F.max(date_col).over(w))
-            .filter(F.col(date_col) == F.col("__newest")).drop("__newest"))
+    keys = _keys(keys)
+    newest = df.groupBy(*keys).agg(F.max(date_col).alias(date_col))
+    return df.join(newest, keys + [date_col], "left_semi").select(*df.columns)
 
 
 def current_events(events: DataFrame) -> DataFrame:
@@ -32,13 +38,20 @@ def current_lineups(lineups: DataFrame) -> DataFrame:
     return newest_snapshot(lineups)
 
 
+def _split_newest(df: DataFrame, keys: list[str] | str) -> tuple[DataFrame, DataFrame]:
+    keys = _keys(keys)
+    newest = newest_snapshot(df, keys).dropDuplicates()
+    counts = newest.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    single = counts.filter(F.col("__n") == 1).select(*keys)
+    several = counts.filter(F.col("__n") > 1).select(*keys)
+    cols = newest.columns
+    return (newest.join(single, keys, "left_semi").select(*cols),
+            newest.join(several, keys, "left_semi").select(*cols))
+
+
 def unambiguous_newest(df: DataFrame, keys: list[str] | str) -> DataFrame:
     """Newest rows, exact duplicates once; keys with distinct newest rows drop out."""
-    keys = [keys] if isinstance(keys, str) else keys
-    newest = newest_snapshot(df, keys).dropDuplicates()
-    w = Window.partitionBy(*keys)
-    return (newest.withColumn("__n", F.count(F.lit(1)).over(w))
-            .filter(F.col("__n") == 1).drop("__n"))
+    return _split_newest(df, keys)[0]
 
 
 def current_matches(matches: DataFrame) -> DataFrame:
@@ -48,11 +61,7 @@ def current_matches(matches: DataFrame) -> DataFrame:
 
 def conflicting_newest(df: DataFrame, keys: list[str] | str) -> DataFrame:
     """Keys whose newest snapshot holds distinct rows, with those rows."""
-    keys = [keys] if isinstance(keys, str) else keys
-    newest = newest_snapshot(df, keys).dropDuplicates()
-    w = Window.partitionBy(*keys)
-    return (newest.withColumn("__n", F.count(F.lit(1)).over(w))
-            .filter(F.col("__n") > 1).drop("__n"))
+    return _split_newest(df, keys)[1]
 
 
 def merge_match_snapshots(current: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,9 +80,9 @@ def merge_match_snapshots(current: DataFrame, incoming: DataFrame) -> tuple[Data
 def competition_catalog(competitions: DataFrame) -> DataFrame:
     """Newest unambiguous row of each competition season, with its first date."""
     keys = ["competition_id", "season_id"]
-    first = Window.partitionBy(*keys)
-    with_first = competitions.withColumn("first_seen", F.min("ingestion_date").over(first))
-    return unambiguous_newest(with_first, keys)
+    first = competitions.groupBy(*keys).agg(F.min("ingestion_date").alias("first_seen"))
+    current = unambiguous_newest(competitions, keys)
+    return current.join(first, keys).select(*current.columns, "first_seen")
 
 
 # Reference SQL fragments (DuckDB) for the same snapshot rules, used by the
