@@ -87,8 +87,8 @@ def team_rolling_form(current: DataFrame, span: int = 5) -> DataFrame:
 def score_corrections(matches: DataFrame) -> DataFrame:
     """Matches whose recorded score changed between snapshots."""
     scored = matches.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-    last = F.max("ingestion_date").over(Window.partitionBy("match_id"))
-    on_last = scored.withColumn("_on_last", F.col("ingestion_date") == last)
+    last = scored.groupBy("match_id").agg(F.max("ingestion_date").alias("_last"))
+    on_last = scored.join(last, "match_id").withColumn("_on_last", F.col("ingestion_date") == F.col("_last"))
     pair = F.struct("home_score", "away_score")
     latest = F.when(F.col("_on_last"), pair)
     agg = on_last.groupBy("match_id").agg(
