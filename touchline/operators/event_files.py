@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions import jsonvalues as J
 from touchline.functions import paths as P
+from touchline.session import apply_required_conf
 
 LINEUP_EVENT = "Starting XI"
 
@@ -86,6 +87,7 @@ def parse_event_files(files: DataFrame) -> DataFrame:
     ``elements`` holds, in order, the annotated elements before the stopping
     one plus the stopping one (whose lineup entries before the cut still count).
     """
+    apply_required_conf(files.sparkSession)
     path = F.col("path")
     content = F.col("content")
     is_binary = dict(files.dtypes)["content"] == "binary"

@@ -116,3 +116,20 @@ g AS (SELECT match_id, ingestion_date, count(*) AS rows, min(index) AS min_index
 SELECT *, rows - distinct_indexes AS repeated_indexes,
        max_index - min_index + 1 - distinct_indexes AS missing_indexes FROM g
 """
+
+
+def _null_profile_sql() -> str:
+    from touchline import schemas
+    parts = []
+    for table, schema in (("competition_seasons", schemas.COMPETITIONS), ("match_records", schemas.MATCHES),
+                          ("match_events", schemas.EVENTS), ("starting_lineups", schemas.LINEUPS)):
+        for col in schemas.columns(schema):
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, "
+                f"count(*) - count(\"{col}\") AS nulls, CASE WHEN count(*) = 0 THEN 0.0 "
+                f"ELSE (count(*) - count(\"{col}\")) / count(*) END AS null_share FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): one aggregate per table and column.
+SILVER_NULL_PROFILE_SQL = _null_profile_sql()

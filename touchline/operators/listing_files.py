@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from touchline.functions import jsonvalues as J
 from touchline.functions import paths as P
 from touchline.operators.event_files import BAD_ELEMENT, BAD_JSON, BAD_UTF8, NOT_ARRAY
+from touchline.session import apply_required_conf
 
 COMPETITION_FILE_MARKER = "/competitions/"
 MATCH_FILE_MARKER = "/matches/"
@@ -28,6 +29,7 @@ def parse_array_files(files: DataFrame, element_ok: Callable[[Column], Column])
     ``elements`` keeps the elements before the first one for which
     ``element_ok`` is false; ``[]`` and ``{}`` give no elements and no error.
     """
+    apply_required_conf(files.sparkSession)
     content = F.col("content")
     is_binary = dict(files.dtypes)["content"] == "binary"
     utf8_ok = F.is_valid_utf8(content) if is_binary else F.lit(True)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import jsonvalues as J
 from touchline.operators.event_files import BAD_ELEMENT, BAD_JSON, NOT_ARRAY
+from touchline.session import apply_required_conf
 
 UNUSED_SUB = "Unused Sub"
 
@@ -80,6 +81,7 @@ def _key(ti: Column, pi: Column, qi: Column) -> Column:
 
 def parse_squad_sheets(sheets: DataFrame) -> DataFrame:
     """One row per sheet: ``match_id, fetched_at, reason, rows`` (rows kept)."""
+    apply_required_conf(sheets.sparkSession)
     root = J.strict_parse(F.col("content"))
     staged = sheets.select("match_id", "fetched_at", root.alias("_root"))
     teams = J.as_array(F.col("_root"))
