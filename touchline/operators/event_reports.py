@@ -108,34 +108,30 @@ def period_comparison(events: DataFrame) -> DataFrame:
     return e.groupBy("match_id", "team_id").agg(*aggs)
 
 
-def most_frequent(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    """Per key, the most frequent non-null ``value``; ties go to the smallest text."""
-    counts = (df.filter(F.col(value).isNotNull()).groupBy(*keys, value)
-              .agg(F.count(F.lit(1)).alias("_n")))
-    best = counts.groupBy(*keys).agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v")))
-                                     .alias("_best"))
-    return best.select(*keys, F.col("_best.v").alias(alias))
-
-
 TEAM_TYPES = {"shots": "Shot", "passes": "Pass", "pressures": "Pressure", "fouls": "Foul Committed"}
 
 
 def all_team_match_stats(current_matches: DataFrame, events: DataFrame) -> DataFrame:
-    """Team statistics for every available match, from current snapshots only."""
+    """Team statistics for every available match, from current snapshots only.
+
+    The events are aggregated once, per (match, team, spelling); match
+    totals, team counts and the most frequent spelling all derive from that
+    small table.
+    """
     available = current_matches.filter(F.col("match_status") == "available").select(
         "match_id", "home_team_id", "away_team_id", "home_score", "away_score")
     ev = events.join(available.select("match_id"), "match_id", "left_semi")
     et = F.col("event_type")
-    totals = ev.groupBy("match_id").agg(F.count(F.lit(1)).alias("_match_events"))
-    teams = (ev.filter(F.col("team_id").isNotNull()).groupBy("match_id", "team_id")
-             .agg(*[count_type(et, t).alias(c) for c, t in TEAM_TYPES.items()],
-                  F.count(F.lit(1)).alias("events")))
-    names = most_frequent(ev.filter(F.col("team_id").isNotNull()), ["match_id", "team_id"],
-                          "team_name", "team_name")
-    rows = (teams.join(names, ["match_id", "team_id"], "left").join(totals, "match_id")
-            .join(available, "match_id"))
+    per_name = ev.groupBy("match_id", "team_id", "team_name").agg(
+        *[count_type(et, t).alias(c) for c, t in TEAM_TYPES.items()], F.count(F.lit(1)).alias("n"))
+    totals = per_name.groupBy("match_id").agg(F.sum("n").alias("_match_events"))
+    named = F.when(F.col("team_name").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("team_name").alias("v")))
+    teams = (per_name.filter(F.col("team_id").isNotNull()).groupBy("match_id", "team_id")
+             .agg(*[F.sum(c).alias(c) for c in TEAM_TYPES], F.sum("n").alias("events"),
+                  F.min(named).alias("_name")))
+    rows = teams.join(totals, "match_id").join(available, "match_id")
     return rows.select(
-        "match_id", "team_id", "team_name",
+        "match_id", "team_id", F.col("_name.v").alias("team_name"),
         team_goals(F.col("team_id"), F.col("home_team_id"), F.col("home_score"),
                    F.col("away_team_id"), F.col("away_score")).alias("goals"),
         *TEAM_TYPES, "events",

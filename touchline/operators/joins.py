@@ -22,3 +22,16 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, on: str | list[str],
     if keys.count() <= max_rows:
         return big.join(F.broadcast(keys), on, "left_semi")
     return big.join(keys, on, "left_semi")
+
+
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread ``df`` by ``key`` only when it arrives in fewer partitions than cores.
+
+    Parsing whole files is CPU-heavy.  A large input already arrives in many
+    scan partitions and is left alone (no shuffle of file contents); a small
+    one packed into a few partitions is spread over the available cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

@@ -23,7 +23,7 @@ from touchline.operators import quality as Q
 from touchline.operators import snapshots as S
 from touchline.operators import squad_sheets as SQ
 from touchline.plans.common import feed, run_store
-from touchline.operators.joins import semi_join_checked
+from touchline.operators.joins import semi_join_checked, spread_small_input
 from touchline.sources.tables import TableStore
 
 # Table names inside a store.
@@ -60,7 +60,8 @@ def write_event_outputs(out: EventOutputs, store: TableStore, replace: bool = Fa
 
 def load_event_files(files: DataFrame, store: TableStore, replace: bool = False) -> None:
     """Parse landed event files once and write events, lineups and error tables."""
-    parsed = EF.parse_event_files(EF.event_files(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    event_files = spread_small_input(EF.event_files(files), "path")
+    parsed = EF.parse_event_files(event_files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_event_outputs(event_outputs(parsed), store, replace)
     finally:
