@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.ordered import preceding_window, with_preceding
 from touchline.operators.snapshots import (CURRENT_EVENTS_SQL, CURRENT_LINEUPS_SQL,
                                            CURRENT_MATCHES_SQL)
 
@@ -74,14 +75,18 @@ def head_to_head(current: DataFrame) -> DataFrame:
 
 
 def team_rolling_form(current: DataFrame, span: int = 5) -> DataFrame:
-    """Points from each team's previous ``span`` played matches, match by match."""
-    s = sides(played(current))
-    w = (Window.partitionBy("team_id").orderBy(F.col("match_date").asc_nulls_first(), "match_id")
-         .rowsBetween(-span, -1))
-    return s.select(
-        "team_id", "match_id", "match_date", "points",
-        F.coalesce(F.sum("points").over(w), F.lit(0)).cast("bigint").alias("form_points"),
-        F.count("points").over(w).alias("form_matches"))
+    """Points from each team's previous ``span`` played matches, match by match.
+
+    Runs on ordered positions per team (:mod:`touchline.operators.ordered`),
+    so a team with a very long history is split over several tasks.
+    """
+    s = sides(played(current)).select("team_id", "match_id", "match_date", "points", "is_home")
+    w = preceding_window("team_id", span)
+    order = [F.col("match_date").asc_nulls_first(), F.col("match_id"), F.col("is_home")]
+    out = with_preceding(s, "team_id", order, span, {
+        "form_points": F.coalesce(F.sum("points").over(w), F.lit(0)).cast("bigint"),
+        "form_matches": F.count("points").over(w)})
+    return out.select("team_id", "match_id", "match_date", "points", "form_points", "form_matches")
 
 
 def score_corrections(matches: DataFrame) -> DataFrame:
