@@ -43,8 +43,12 @@ class EventOutputs:
 
 def event_outputs(parsed: DataFrame) -> EventOutputs:
     """All outputs of one events parse, as lazy DataFrames."""
-    ev_ok, ev_bad = Q.split_rejects(EF.event_rows(parsed), EVENTS)
-    lu_ok, lu_bad = Q.split_rejects(EF.lineup_rows(parsed), LINEUPS)
+    return _outputs(parsed, EF.event_rows(parsed), EF.lineup_rows(parsed))
+
+
+def _outputs(parsed: DataFrame, events: DataFrame, lineups: DataFrame) -> EventOutputs:
+    ev_ok, ev_bad = Q.split_rejects(events, EVENTS)
+    lu_ok, lu_bad = Q.split_rejects(lineups, LINEUPS)
     rejects = Q.rejects_union(Q.rejected_rows(ev_bad, EVENTS), Q.rejected_rows(lu_bad, LINEUPS))
     return EventOutputs(ev_ok, lu_ok, EF.dead_letters(parsed), rejects, EF.parse_counters(parsed))
 
@@ -59,13 +63,21 @@ def write_event_outputs(out: EventOutputs, store: TableStore, replace: bool = Fa
 
 
 def load_event_files(files: DataFrame, store: TableStore, replace: bool = False) -> None:
-    """Parse landed event files once and write events, lineups and error tables."""
+    """Parse landed event files once and write events, lineups and error tables.
+
+    The parse is persisted, and so are the flat event and lineup rows taken
+    from it, so each element is read out of its VARIANT once even though the
+    accepted and the rejected rows are written separately.
+    """
     event_files = spread_small_input(EF.event_files(files), "path")
     parsed = EF.parse_event_files(event_files).persist(StorageLevel.MEMORY_AND_DISK)
+    events = EF.event_rows(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    lineups = EF.lineup_rows(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_event_outputs(event_outputs(parsed), store, replace)
+        write_event_outputs(_outputs(parsed, events, lineups), store, replace)
     finally:
-        parsed.unpersist()
+        for df in (lineups, events, parsed):
+            df.unpersist()
 
 
 def load_competition_files(files: DataFrame, store: TableStore) -> None:
