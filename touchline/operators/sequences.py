@@ -128,6 +128,11 @@ SET_PIECE_PATTERNS = ("From Corner", "From Free Kick", "From Throw In", "From Go
                       "From Kick Off", "From Keeper")
 TRANSITION_STARTS = ("Ball Recovery", "Interception", "Duel", "Block", "Clearance")
 SET_PIECE_EVENTS, TRANSITION_SECONDS = 3, 10
+# Order of events inside a possession: index, then every other column, so ties are impossible
+# among distinct rows.
+PHASE_ORDER = ("index", "event_id", "period", "minute", "second", "timestamp", "team_id", "team_name",
+               "player_id", "player_name", "event_type", "event_type_id", "play_pattern",
+               "location_x", "location_y", "metadata_file_path", "ingestion_date")
 
 
 def phase_of_play_labels(events: DataFrame) -> DataFrame:
@@ -144,19 +149,19 @@ def phase_of_play_labels(events: DataFrame) -> DataFrame:
     """
     keys = ["match_id", "possession"]
     clock = F.col("minute") * 60 + F.col("second")
-    w_order = Window.partitionBy(*keys).orderBy("index", "event_id")
-    w_all = Window.partitionBy(*keys)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in PHASE_ORDER])
     ev = events.select("*", clock.alias("_clock"))
-    ranked = (ev.withColumn("_n", F.row_number().over(w_order))
-              .withColumn("_start", F.min(F.struct("index", "event_id", "_clock", "event_type",
-                                                    "play_pattern")).over(w_all)))
-    start = F.col("_start")
-    since = F.col("_clock") - start["_clock"]
+    ranked = ev.select(
+        "*", F.row_number().over(w).alias("_n"),
+        F.first("_clock").over(w).alias("_start_clock"),
+        F.first("event_type").over(w).alias("_start_type"),
+        F.first("play_pattern").over(w).alias("_start_pattern"))
+    since = F.col("_clock") - F.col("_start_clock")
     x = F.col("location_x")
     phase = (F.when(F.col("possession").isNull(), "unknown")
-             .when(start["play_pattern"].isin(*SET_PIECE_PATTERNS) & (F.col("_n") <= SET_PIECE_EVENTS),
+             .when(F.col("_start_pattern").isin(*SET_PIECE_PATTERNS) & (F.col("_n") <= SET_PIECE_EVENTS),
                    "set_piece")
-             .when(start["event_type"].isin(*TRANSITION_STARTS) & (since <= TRANSITION_SECONDS),
+             .when(F.col("_start_type").isin(*TRANSITION_STARTS) & (since <= TRANSITION_SECONDS),
                    "transition")
              .when(x.isNull(), "unknown")
              .when(x >= 80, "attack")
@@ -231,3 +236,24 @@ c AS (
 )
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY event_type) AS share FROM c
 """
+
+PHASE_OF_PLAY_LABELS_SQL = "WITH " + CURRENT_EVENTS_SQL + """,
+r AS (
+  SELECT *, row_number() OVER w AS n, first_value(minute * 60 + second) OVER w AS start_clock,
+         first_value(event_type) OVER w AS start_type, first_value(play_pattern) OVER w AS start_pattern
+  FROM current_events
+  WINDOW w AS (PARTITION BY match_id, possession ORDER BY """ + ", ".join(
+    f"{c} ASC NULLS FIRST" for c in PHASE_ORDER) + """)
+)
+SELECT match_id, event_id, index, ingestion_date, team_id, possession, event_type, play_pattern,
+  CASE WHEN possession IS NULL THEN 'unknown'
+       WHEN start_pattern IN ('From Corner', 'From Free Kick', 'From Throw In', 'From Goal Kick',
+                              'From Kick Off', 'From Keeper') AND n <= 3 THEN 'set_piece'
+       WHEN start_type IN ('Ball Recovery', 'Interception', 'Duel', 'Block', 'Clearance')
+            AND minute * 60 + second - start_clock <= 10 THEN 'transition'
+       WHEN location_x IS NULL THEN 'unknown'
+       WHEN location_x >= 80 THEN 'attack'
+       WHEN location_x < 60 THEN 'build_up'
+       ELSE 'progression' END AS phase
+FROM r
+"""
