@@ -138,6 +138,19 @@ def all_team_match_stats(current_matches: DataFrame, events: DataFrame) -> DataF
         share_pct(F.col("events"), F.col("_match_events")).alias("possession_pct"))
 
 
+def team_season_summary(current_matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Per competition season and team: matches with events, events and the four counts."""
+    seasons = current_matches.select("match_id", "competition_id", "season_id")
+    ev = events.filter(F.col("team_id").isNotNull()).join(seasons, "match_id")
+    et = F.col("event_type")
+    per_match = ev.groupBy("competition_id", "season_id", "team_id", "match_id").agg(
+        F.count(F.lit(1)).alias("events"), *[count_type(et, t).alias(c) for c, t in TEAM_TYPES.items()])
+    out = per_match.groupBy("competition_id", "season_id", "team_id").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("events").alias("events"),
+        *[F.sum(c).alias(c) for c in TEAM_TYPES])
+    return out.withColumn("events_per_match", F.col("events") / F.col("matches"))
+
+
 def event_type_catalog(events: DataFrame) -> DataFrame:
     pairs = events.groupBy("event_type_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
     w = Window.partitionBy("event_type_id")
@@ -251,3 +264,17 @@ EVENT_TYPE_CATALOG_SQL = """
 WITH p AS (SELECT event_type_id, event_type, count(*) AS events FROM match_events GROUP BY ALL)
 SELECT *, count(event_type) OVER (PARTITION BY event_type_id) AS names_for_id FROM p
 """
+
+TEAM_SEASON_SUMMARY_SQL = "WITH " + CURRENT_MATCHES_SQL + ", " + CURRENT_EVENTS_SQL + """,
+s AS (
+  SELECT m.competition_id, m.season_id, e.team_id, count(DISTINCT e.match_id) AS matches,
+         count(*) AS events,
+         count(CASE WHEN e.event_type = 'Shot' THEN 1 END) AS shots,
+         count(CASE WHEN e.event_type = 'Pass' THEN 1 END) AS passes,
+         count(CASE WHEN e.event_type = 'Pressure' THEN 1 END) AS pressures,
+         count(CASE WHEN e.event_type = 'Foul Committed' THEN 1 END) AS fouls
+  FROM current_events e JOIN current_matches m USING (match_id)
+  WHERE e.team_id IS NOT NULL GROUP BY ALL
+)
+SELECT *, events / matches AS events_per_match FROM s
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import jsonvalues as J
+from touchline.functions import paths as P
 
 GOAL_X, GOAL_Y, POST_HALF_WIDTH = 120.0, 40.0, 4.0
 FEATURES = ["distance", "angle", "is_header"]
@@ -77,3 +78,38 @@ def prediction_errors(scored: DataFrame) -> DataFrame:
                      F.avg("xg").alias("mean_xg"),
                      F.avg(F.pow(F.col("xg") - F.col("label"), 2)).alias("model_mse"))
     return agg.withColumn("baseline_mse", F.col("goal_rate") - F.col("goal_rate") * F.col("goal_rate"))
+
+
+def shot_conversion(shots: DataFrame) -> DataFrame:
+    """Shots, goals and conversion per competition season and team.
+
+    ``shots`` comes from :func:`team_shots_from_files` over each match's
+    newest event file, so re-landed snapshots do not count twice.
+    """
+    scored = shots.withColumn("_goal", F.col("outcome") == "Goal")
+    dx = F.lit(GOAL_X) - F.col("x")
+    dy = F.lit(GOAL_Y) - F.col("y")
+    return scored.groupBy("competition_id", "season_id", "team_id").agg(
+        F.count(F.lit(1)).alias("shots"), F.count_if("_goal").alias("goals"),
+        (F.count_if("_goal") / F.count(F.lit(1))).alias("conversion"),
+        F.avg(F.sqrt(dx * dx + dy * dy)).alias("mean_distance"))
+
+
+def team_shots_from_files(landed: DataFrame) -> DataFrame:
+    """Shots with their team and the competition season their path names."""
+    files = landed.filter(F.col("path").contains("/events/"))
+    is_binary = dict(files.dtypes)["content"] == "binary"
+    ok = F.is_valid_utf8("content") if is_binary else F.lit(True)
+    arr = J.as_array(F.when(ok, J.strict_parse(F.col("content").cast("string"))))
+    el = files.select(P.path_id(F.col("path"), "competition_id").alias("competition_id"),
+                      P.path_id(F.col("path"), "season_id").alias("season_id"),
+                      F.explode(arr).alias("e"))
+    e = F.col("e")
+    loc = J.as_array(J.get(e, "$.location"))
+    rows = el.select(
+        "competition_id", "season_id", J.as_int(J.get(e, "$.team.id")).alias("team_id"),
+        J.as_text(J.get(e, "$.type.name")).alias("_type"),
+        J.as_double(F.get(loc, 0)).alias("x"), J.as_double(F.get(loc, 1)).alias("y"),
+        J.as_text(J.get(e, "$.shot.outcome.name")).alias("outcome"))
+    return rows.filter((F.col("_type") == "Shot") & F.col("x").isNotNull() & F.col("y").isNotNull()
+                       & F.col("outcome").isNotNull() & F.col("team_id").isNotNull()).drop("_type")

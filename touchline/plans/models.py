@@ -9,6 +9,7 @@ from touchline.operators import approx as A
 from touchline.operators import snapshots as S
 from touchline.operators import xg
 from touchline.plans.common import feed, run_store
+from touchline.plans.loading import newest_event_files
 
 SAMPLE_SEED, SAMPLE_FRACTION = 42, 0.01
 
@@ -54,3 +55,8 @@ def xg_shot_model(spark: SparkSession, root: str) -> DataFrame:
     scored = store.read("shot_xg")
     store.replace("xg_errors", xg.prediction_errors(scored))
     return scored
+
+
+def shot_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion per team and competition season, from each match's newest event file."""
+    return xg.shot_conversion(xg.team_shots_from_files(newest_event_files(feed(spark, root).landed_files())))

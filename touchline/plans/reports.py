@@ -61,6 +61,11 @@ def all_team_match_stats(spark: SparkSession, root: str) -> DataFrame:
     return ER.all_team_match_stats(matches, events)
 
 
+def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    _, matches, events = _current(spark, root)
+    return ER.team_season_summary(matches, events)
+
+
 def event_type_catalog(spark: SparkSession, root: str) -> DataFrame:
     return ER.event_type_catalog(feed(spark, root).events())
 
