@@ -20,15 +20,20 @@ def played(current: DataFrame) -> DataFrame:
 
 
 def sides(matches: DataFrame) -> DataFrame:
-    """One row per side of each match: team, goals for and against, points."""
+    """One row per side of each match: team, goals for and against, points.
+
+    Both sides come from one pass over the matches (an explode of a
+    two-element array), so the current-match plan beneath runs once.
+    """
     keep = ["match_id", "match_date", "competition_id", "season_id"]
 
-    def side(team: str, gf: str, ga: str, is_home: bool) -> DataFrame:
-        return matches.select(*keep, F.col(team).alias("team_id"), F.col(gf).alias("goals_for"),
-                              F.col(ga).alias("goals_against"), F.lit(is_home).alias("is_home"))
+    def side(team: str, gf: str, ga: str, is_home: bool):
+        return F.struct(F.col(team).alias("team_id"), F.col(gf).alias("goals_for"),
+                        F.col(ga).alias("goals_against"), F.lit(is_home).alias("is_home"))
 
-    both = side("home_team_id", "home_score", "away_score", True).unionByName(
-        side("away_team_id", "away_score", "home_score", False))
+    both = matches.select(*keep, F.explode(F.array(
+        side("home_team_id", "home_score", "away_score", True),
+        side("away_team_id", "away_score", "home_score", False))).alias("_s")).select(*keep, "_s.*")
     gf, ga = F.col("goals_for"), F.col("goals_against")
     return both.withColumn("points", F.when(gf > ga, 3).when(gf == ga, 1).otherwise(0).cast("bigint"))
 
