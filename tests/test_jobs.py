@@ -104,3 +104,35 @@ def test_bronze_rerun_is_byte_identical(spark, tmp_path):
             rel = os.path.relpath(r.target_path, root)
             assert first[rel] == by_source[r.source_path]
     assert all("ingestion_date=" in k and k.endswith(".json") for k in first)
+
+
+def test_stream_restart_neither_loses_nor_repeats_files(spark, tmp_path):
+    root = sf_dir("sf0.1")
+    landed = FeedTables(spark, root).landed_files()
+    paths = sorted(r.path for r in landed.select("path").collect())
+    source = tmp_path / "feed"
+    table = str(source / "landed_files.parquet")
+    landed.filter(F.col("path").isin(paths[:10])).coalesce(1).write.mode("append").parquet(table)
+    run = str(tmp_path / "run")
+    streams.run_events_stream(spark, str(source), run, max_files_per_trigger=1)
+    landed.filter(~F.col("path").isin(paths[:10])).coalesce(1).write.mode("append").parquet(table)
+    got = streams.run_events_stream(spark, str(source), run, max_files_per_trigger=1)
+    assert rows_of(got) == rows_of(loading.load_events(spark, root))
+
+
+def test_full_chain_appends_silver_and_rebuilds_gold(spark):
+    from touchline.plans import gold as gold_jobs
+    root = sf_dir("sf0.1")
+    result = chain.bronze_to_gold_run(spark, root)
+    assert result.columns == schemas.columns(schemas.GOLD_TEAM_MATCH_STATS)
+    # The landed files hold no cohort match, so the gold team rows are those of the feed's tables.
+    assert rows_of(result) == rows_of(gold_jobs.team_match_stats(spark, root))
+
+
+def test_layered_silver_sees_feed_and_appended_rows(spark, tmp_path):
+    root = sf_dir("sf0.01")
+    base = FeedTables(spark, root)
+    store = TableStore(spark, str(tmp_path))
+    loading.load_event_files(base.landed_files(), store)
+    silver = chain.LayeredSilver(base, store)
+    assert silver.read("events").count() == base.events().count() + store.read("events").count()
