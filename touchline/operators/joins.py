@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +13,13 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, on: str | list[str],
                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows of ``big`` whose key is in ``keys``, without shuffling ``big`` if possible.
 
-    ``keys`` is counted first; when it holds at most ``max_rows`` rows it is
-    broadcast, so ``big`` (which may carry whole file contents) is filtered
-    where it is read.  Beyond that, a shuffled semi join is used.
+    ``keys`` is checkpointed to the shared checkpoint folder (so it is
+    computed once and survives lost executors) and counted; when it holds at
+    most ``max_rows`` rows it is broadcast, so ``big`` (which may carry whole
+    file contents) is filtered where it is read.  Beyond that, a shuffled
+    semi join is used.
     """
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    keys = keys.checkpoint()
     if keys.count() <= max_rows:
         return big.join(F.broadcast(keys), on, "left_semi")
     return big.join(keys, on, "left_semi")
