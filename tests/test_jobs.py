@@ -136,3 +136,22 @@ def test_layered_silver_sees_feed_and_appended_rows(spark, tmp_path):
     loading.load_event_files(base.landed_files(), store)
     silver = chain.LayeredSilver(base, store)
     assert silver.read("events").count() == base.events().count() + store.read("events").count()
+
+
+def test_dead_letter_alerts_equal_batch_counts(spark):
+    root = sf_dir("sf0.1")
+    landed = FeedTables(spark, root).landed_files()
+    dead = loading.file_dead_letters(spark, root)
+    batch = (dead.join(landed.select(F.col("path").alias("file_name"), "landed_at"), "file_name")
+             .groupBy(F.window("landed_at", "1 hour").start.alias("window_start"), "reason")
+             .agg(F.count(F.lit(1)).alias("files")))
+    got = streams.stream_dead_letter_alerts(spark, root)
+    assert rows_of(got) == rows_of(batch.select(*got.columns))
+    assert got.count() > 0
+
+
+def test_landing_windows_equal_batch_counts(spark):
+    root = sf_dir("sf0.1")
+    got = streams.stream_landing_windows(spark, root)
+    want = streams.landing_windows(FeedTables(spark, root).landed_files())
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
