@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.operators.ordered import positions
 from touchline.operators.snapshots import CURRENT_EVENTS_SQL
 
 
@@ -40,20 +41,26 @@ def possession_chains(events: DataFrame) -> DataFrame:
 
 
 def _index_slots(events: DataFrame) -> DataFrame:
-    """Per (match, index): rows at that index and, when single, its columns."""
+    """Per (match, index): the next greater index of the match and what sits there.
+
+    Slots (one row per index, with its row count and, when single, its
+    columns) are numbered within their match on ordered positions
+    (:func:`touchline.operators.ordered.positions`), and each slot meets its
+    successor by an equi-join on ``(match, position + 1)``.  No window spans a
+    whole match, so even a match holding a large share of the rows is split
+    over tasks.
+    """
     slots = events.groupBy("match_id", "index").agg(
         F.count(F.lit(1)).alias("n_rows"), F.first("team_id").alias("team_id"),
         F.first("player_id").alias("player_id"), F.first("possession").alias("possession"),
         F.first("event_type").alias("event_type"))
-    w = Window.partitionBy("match_id").orderBy("index")
-    return slots.select(
-        "match_id", "index",
-        F.lead("index").over(w).alias("next_index"),
-        F.lead("n_rows").over(w).alias("next_n_rows"),
-        F.lead("team_id").over(w).alias("next_team_id"),
-        F.lead("player_id").over(w).alias("next_player_id"),
-        F.lead("possession").over(w).alias("next_possession"),
-        F.lead("event_type").over(w).alias("next_event_type"))
+    numbered = positions(slots, "match_id", [F.col("index")])
+    nxt = numbered.select(
+        "match_id", (F.col("_pos") - 1).alias("_pos"), F.col("index").alias("next_index"),
+        F.col("n_rows").alias("next_n_rows"), F.col("team_id").alias("next_team_id"),
+        F.col("player_id").alias("next_player_id"), F.col("possession").alias("next_possession"),
+        F.col("event_type").alias("next_event_type"))
+    return numbered.select("match_id", "index", "_pos").join(nxt, ["match_id", "_pos"]).drop("_pos")
 
 
 def pass_links(events: DataFrame) -> DataFrame:
