@@ -116,13 +116,14 @@ def all_team_match_stats(current_matches: DataFrame, events: DataFrame) -> DataF
 
     The events are aggregated once, per (match, team, spelling); match
     totals, team counts and the most frequent spelling all derive from that
-    small table, and the join to the available matches comes last.
+    small table (checkpointed, so the events are read once), and the join to
+    the available matches comes last.
     """
     available = current_matches.filter(F.col("match_status") == "available").select(
         "match_id", "home_team_id", "away_team_id", "home_score", "away_score")
     et = F.col("event_type")
     per_name = events.groupBy("match_id", "team_id", "team_name").agg(
-        *[count_type(et, t).alias(c) for c, t in TEAM_TYPES.items()], F.count(F.lit(1)).alias("n"))
+        *[count_type(et, t).alias(c) for c, t in TEAM_TYPES.items()], F.count(F.lit(1)).alias("n")).checkpoint()
     totals = per_name.groupBy("match_id").agg(F.sum("n").alias("_match_events"))
     named = F.when(F.col("team_name").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("team_name").alias("v")))
     teams = (per_name.filter(F.col("team_id").isNotNull()).groupBy("match_id", "team_id")

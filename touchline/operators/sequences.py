@@ -19,22 +19,28 @@ from touchline.operators.snapshots import CURRENT_EVENTS_SQL
 
 
 def possession_chains(events: DataFrame) -> DataFrame:
-    """One row per (match, possession) with its team, length, duration and shot flag."""
+    """One row per (match, possession) with its team, length, duration and shot flag.
+
+    One chain of aggregates: first per (match, possession, team), then per
+    (match, possession), so the current events beneath are read once.
+    """
     ev = events.filter(F.col("possession").isNotNull())
     keys = ["match_id", "possession"]
     clock = F.col("minute") * 60 + F.col("second")
-    chains = ev.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("index").alias("first_index"), F.max("index").alias("last_index"),
+    per_team = ev.groupBy(*keys, "team_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("index").alias("_min"), F.max("index").alias("_max"),
         F.min(F.struct("index", "event_id", clock.alias("clock"), "play_pattern")).alias("_first"),
         F.min(F.struct((-F.col("index")).alias("neg_index"), "event_id", clock.alias("clock")))
          .alias("_last"),
-        F.max(F.col("event_type") == "Shot").alias("has_shot"))
-    team_counts = (ev.filter(F.col("team_id").isNotNull()).groupBy(*keys, "team_id")
-                   .agg(F.count(F.lit(1)).alias("_n")))
-    owner = team_counts.groupBy(*keys).agg(
-        F.min(F.struct((-F.col("_n")).alias("n"), "team_id")).alias("_owner"))
-    return chains.join(owner, keys, "left").select(
+        F.max(F.col("event_type") == "Shot").alias("_shot"))
+    owner = F.when(F.col("team_id").isNotNull(), F.struct((-F.col("_n")).alias("n"), "team_id"))
+    chains = per_team.groupBy(*keys).agg(
+        F.sum("_n").alias("events"), F.min("_min").alias("first_index"),
+        F.max("_max").alias("last_index"), F.min("_first").alias("_first"),
+        F.min("_last").alias("_last"), F.max("_shot").alias("has_shot"),
+        F.min(owner).alias("_owner"))
+    return chains.select(
         *keys, F.col("_owner.team_id").alias("team_id"), "events", "first_index", "last_index",
         (F.col("_last.clock") - F.col("_first.clock")).cast("bigint").alias("duration_s"),
         F.col("_first.play_pattern").alias("play_pattern"), "has_shot")
@@ -63,8 +69,15 @@ def _index_slots(events: DataFrame) -> DataFrame:
     return numbered.select("match_id", "index", "_pos").join(nxt, ["match_id", "_pos"]).drop("_pos")
 
 
+def _order_columns(events: DataFrame) -> DataFrame:
+    """The columns the order reports read, checkpointed once for their two branches."""
+    return events.select("match_id", "index", "team_id", "player_id", "possession",
+                         "event_type").checkpoint()
+
+
 def pass_links(events: DataFrame) -> DataFrame:
     """Passer -> next team-mate to act, counted per (match, team, from, to)."""
+    events = _order_columns(events)
     passes = events.filter((F.col("event_type") == "Pass") & F.col("player_id").isNotNull()
                            & F.col("team_id").isNotNull()).select(
         "match_id", "index", "team_id", F.col("player_id").alias("from_player_id"))
@@ -80,6 +93,7 @@ def pass_links(events: DataFrame) -> DataFrame:
 
 def event_transitions(events: DataFrame) -> DataFrame:
     """How often one event type follows another within one possession."""
+    events = _order_columns(events)
     rows = events.select("match_id", "index", "event_type", "possession")
     nxt = _index_slots(events).select("match_id", "index", "next_n_rows", "next_possession",
                                       "next_event_type")
