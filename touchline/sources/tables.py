@@ -128,10 +128,11 @@ class TableStore:
             .partitionBy(BUCKET_COLUMN).parquet(self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        if schema is not None:
-            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        return df
+        """Read a table; with ``schema`` the read needs no inference (empty tables work)."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.schema(schema).parquet(self.path(name))
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         if self.exists(name):
