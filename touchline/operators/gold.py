@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.stats import count_type, share_pct, team_goals
 
+# The chosen finals: their competition name and match ids.
 COHORT_COMPETITION = "Champions League"
 COHORT_MATCH_IDS = (22912, 18235, 18236, 18237, 18240, 18241, 18242, 18243, 18244, 18245)
 ATTACKING_THIRD_X = 80
@@ -118,52 +119,60 @@ cohort AS (
   SELECT * FROM match_records
   WHERE competition_name = 'Champions League'
     AND match_id IN (22912, 18235, 18236, 18237, 18240, 18241, 18242, 18243, 18244, 18245)
-)"""
+),
+multiplicity AS (SELECT match_id, count(*) AS k FROM cohort GROUP BY match_id)"""
 
-# Reference SQL (DuckDB) for the team report: a plain join of events to cohort
-# rows, then counts, then the exact half-up share.
+# Reference SQL (DuckDB) for the team report: count each group once, multiply by the
+# match's number of cohort rows, and emit one row per group and cohort row.
 TEAM_MATCH_STATS_SQL = "WITH" + _COHORT_SQL + """,
-team_events AS (
-  SELECT e.match_id, e.team_id, e.team_name,
-         count(CASE WHEN e.event_type = 'Shot' THEN 1 END) AS shots,
-         count(CASE WHEN e.event_type = 'Pass' THEN 1 END) AS passes,
-         count(CASE WHEN e.event_type = 'Pressure' THEN 1 END) AS pressures,
-         count(CASE WHEN e.event_type = 'Foul Committed' THEN 1 END) AS fouls,
-         count(*) AS total_events
-  FROM match_events e JOIN cohort f ON e.match_id = f.match_id
-  GROUP BY e.match_id, e.team_id, e.team_name
+per_team AS (
+  SELECT match_id, team_id, team_name,
+         count(*) FILTER (WHERE event_type = 'Shot') AS shots,
+         count(*) FILTER (WHERE event_type = 'Pass') AS passes,
+         count(*) FILTER (WHERE event_type = 'Pressure') AS pressures,
+         count(*) FILTER (WHERE event_type = 'Foul Committed') AS fouls,
+         count(*) AS n
+  FROM match_events
+  WHERE match_id IN (SELECT match_id FROM multiplicity)
+  GROUP BY match_id, team_id, team_name
 ),
-match_totals AS (
-  SELECT match_id, CAST(sum(total_events) AS BIGINT) AS match_events FROM team_events GROUP BY match_id
-)
-SELECT te.match_id, f.match_date, f.stadium_name, te.team_id, te.team_name,
-       CASE WHEN te.team_id = f.home_team_id THEN f.home_score
-            WHEN te.team_id = f.away_team_id THEN f.away_score END AS goals,
-       te.shots, te.passes, te.pressures, te.fouls,
-       ((20000 * te.total_events + mt.match_events) // (2 * mt.match_events)) / 100.0 AS possession_pct
-FROM team_events te
-JOIN match_totals mt ON te.match_id = mt.match_id
-JOIN cohort f ON te.match_id = f.match_id
+per_match AS (SELECT match_id, CAST(sum(n) AS BIGINT) AS total FROM per_team GROUP BY match_id)
+SELECT p.match_id, c.match_date, c.stadium_name, p.team_id, p.team_name,
+       CASE WHEN p.team_id = c.home_team_id THEN c.home_score
+            WHEN p.team_id = c.away_team_id THEN c.away_score END AS goals,
+       p.shots * m.k AS shots, p.passes * m.k AS passes, p.pressures * m.k AS pressures,
+       p.fouls * m.k AS fouls,
+       ((20000 * p.n + t.total) // (2 * t.total)) / 100.0 AS possession_pct
+FROM per_team p
+JOIN multiplicity m USING (match_id)
+JOIN per_match t USING (match_id)
+JOIN cohort c USING (match_id)
 """
 
-# Reference SQL (DuckDB) for the player report.
+# Reference SQL (DuckDB) for the player report: counts times the cohort multiplicity,
+# then every matching lineup row (or the defaults when there is none).
 PLAYER_MATCH_STATS_SQL = "WITH" + _COHORT_SQL + """,
-player_events AS (
-  SELECT e.match_id, e.player_id, e.player_name, e.team_id, e.team_name,
-         count(CASE WHEN e.event_type = 'Shot' THEN 1 END) AS shots,
-         count(CASE WHEN e.event_type = 'Pass' THEN 1 END) AS total_passes,
-         count(CASE WHEN e.event_type = 'Pressure' THEN 1 END) AS pressures,
-         count(CASE WHEN e.event_type = 'Foul Committed' THEN 1 END) AS fouls,
-         count(CASE WHEN e.event_type = 'Pass' AND e.location_x > 80 THEN 1 END) AS attacking_third_passes,
-         count(CASE WHEN e.event_type = 'Dribble' THEN 1 END) AS successful_dribbles
-  FROM match_events e JOIN cohort f ON e.match_id = f.match_id
-  WHERE e.player_id IS NOT NULL
-  GROUP BY 1, 2, 3, 4, 5
+per_player AS (
+  SELECT match_id, player_id, player_name, team_id, team_name,
+         count(*) FILTER (WHERE event_type = 'Shot') AS shots,
+         count(*) FILTER (WHERE event_type = 'Pass') AS total_passes,
+         count(*) FILTER (WHERE event_type = 'Pressure') AS pressures,
+         count(*) FILTER (WHERE event_type = 'Foul Committed') AS fouls,
+         count(*) FILTER (WHERE event_type = 'Pass' AND location_x > 80) AS attacking_third_passes,
+         count(*) FILTER (WHERE event_type = 'Dribble') AS successful_dribbles
+  FROM match_events
+  WHERE player_id IS NOT NULL AND match_id IN (SELECT match_id FROM multiplicity)
+  GROUP BY match_id, player_id, player_name, team_id, team_name
 )
-SELECT pe.*, COALESCE(l.formation, 'Unknown') AS formation,
-       COALESCE(l.position_name, 'Substitute / Tactical Shift') AS position_name,
-       l.jersey_number, TRUE AS match_appearance
-FROM player_events pe
-LEFT JOIN starting_lineups l
-  ON pe.match_id = l.match_id AND pe.player_id = l.player_id AND pe.team_id = l.team_id
+SELECT p.match_id, p.player_id, p.player_name, p.team_id, p.team_name,
+       p.shots * m.k AS shots, p.total_passes * m.k AS total_passes, p.pressures * m.k AS pressures,
+       p.fouls * m.k AS fouls, p.attacking_third_passes * m.k AS attacking_third_passes,
+       p.successful_dribbles * m.k AS successful_dribbles,
+       coalesce(s.formation, 'Unknown') AS formation,
+       coalesce(s.position_name, 'Substitute / Tactical Shift') AS position_name,
+       s.jersey_number, true AS match_appearance
+FROM per_player p
+JOIN multiplicity m USING (match_id)
+LEFT JOIN starting_lineups s
+  ON s.match_id = p.match_id AND s.player_id = p.player_id AND s.team_id = p.team_id
 """
