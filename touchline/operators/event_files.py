@@ -80,7 +80,7 @@ def _annotate(e: Column, i: Column) -> Column:
 
 
 def parse_event_files(files: DataFrame) -> DataFrame:
-    """One row per file: gate verdict, dead-letter reason and kept elements.
+    """One row per file: path keys, dead-letter reason and kept elements.
 
     Input columns: ``path`` (string) and ``content`` (binary or string).
     Output: ``path, match_id, ingestion_date, reason, elements`` where
