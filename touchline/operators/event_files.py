@@ -79,7 +79,7 @@ def _annotate(e: Column, i: Column) -> Column:
                     cut.alias("cut"), bad.alias("bad"))
 
 
-def parse_event_files(files: DataFrame) -> DataFrame:
+def parse_event_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per file: path keys, dead-letter reason and kept elements.
 
     Input columns: ``path`` (string) and ``content`` (binary or string).
@@ -98,7 +98,7 @@ def parse_event_files(files: DataFrame) -> DataFrame:
     gate_ok = match_id.isNotNull() & (match_id != 0) & date.isNotNull()
 
     parsed = files.select(
-        path, match_id.alias("match_id"), date.alias("ingestion_date"),
+        path, *keep, match_id.alias("match_id"), date.alias("ingestion_date"),
         gate_ok.alias("_gate_ok"), utf8_ok.alias("_utf8_ok"),
         F.when(gate_ok & utf8_ok, J.strict_parse(text)).alias("_root"))
     root = F.col("_root")
@@ -107,7 +107,7 @@ def parse_event_files(files: DataFrame) -> DataFrame:
     first_bad = F.array_position(F.transform(F.col("_annotated"), lambda a: a["bad"]), True)
 
     staged = parsed.select(
-        "path", "match_id", "ingestion_date", "_gate_ok", "_utf8_ok", "_root",
+        "path", *keep, "match_id", "ingestion_date", "_gate_ok", "_utf8_ok", "_root",
         F.transform(items, _annotate).alias("_annotated"))
     reason = (F.when(~F.col("_gate_ok"), F.lit(BAD_PATH))
               .when(~F.col("_utf8_ok"), F.lit(BAD_UTF8))
@@ -116,7 +116,7 @@ def parse_event_files(files: DataFrame) -> DataFrame:
               .when(first_bad > 0, F.lit(BAD_ELEMENT)))
     kept = F.when(first_bad > 0, F.slice(F.col("_annotated"), 1, first_bad)).otherwise(F.col("_annotated"))
     return staged.select(
-        "path", "match_id", "ingestion_date", reason.alias("reason"),
+        "path", *keep, "match_id", "ingestion_date", reason.alias("reason"),
         F.when(F.col("_annotated").isNotNull(), kept).alias("elements"))
 
 
