@@ -155,3 +155,15 @@ def test_landing_windows_equal_batch_counts(spark):
     got = streams.stream_landing_windows(spark, root)
     want = streams.landing_windows(FeedTables(spark, root).landed_files())
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_raw_scan_round_trips_the_landed_bytes(spark):
+    from touchline.plans import ingestion
+    root = sf_dir("sf0.1")
+    scanned = {r.path: r.n_bytes for r in ingestion.raw_file_scan(spark, root).collect()}
+    report = ingestion.land_bronze_snapshots(spark, root).collect()
+    written = {}
+    for r in report:
+        if r.target_path:
+            written[r.target_path.split("/bronze/", 1)[1]] = r.n_bytes
+    assert scanned == written
