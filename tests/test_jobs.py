@@ -167,3 +167,32 @@ def test_raw_scan_round_trips_the_landed_bytes(spark):
         if r.target_path:
             written[r.target_path.split("/bronze/", 1)[1]] = r.n_bytes
     assert scanned == written
+
+
+def test_bronze_same_day_replaces_and_new_day_adds(spark, tmp_path):
+    from tests.fixtures import landed
+    from touchline.sources.bronze import land_snapshots
+    # Made-up landed files for the test.
+    day1 = "/data/bronze/events/competition_id=1/season_id=2/match_id=3/ingestion_date=2024-01-01/events.json"
+    day2 = "/data/bronze/events/competition_id=1/season_id=2/match_id=3/ingestion_date=2024-01-02/events.json"
+    root = str(tmp_path / "bronze")
+    land_snapshots(landed(spark, (day1, b"[1]")), root).collect()
+    land_snapshots(landed(spark, (day1.replace("events.json", "events-01.json"), b"[2]"),
+                          (day2, b"[3]")), root).collect()
+    folder = tmp_path / "bronze" / "events" / "competition_id=1" / "season_id=2" / "match_id=3"
+    assert (folder / "ingestion_date=2024-01-01" / "events.json").read_bytes() == b"[2]"
+    assert (folder / "ingestion_date=2024-01-02" / "events.json").read_bytes() == b"[3]"
+    assert sorted(p.name for p in folder.iterdir()) == ["ingestion_date=2024-01-01", "ingestion_date=2024-01-02"]
+
+
+def test_merge_sends_ambiguous_newest_rows_to_conflicts(spark, tmp_path):
+    rows = FeedTables(spark, sf_dir("sf0.01")).matches().limit(1).collect()[0].asDict()
+    a = dict(rows, match_id=1, ingestion_date=rows["ingestion_date"])
+    b = dict(a, referee_name="Someone Else")  # made-up correction on the same date
+    c = dict(rows, match_id=2)
+    df = spark.createDataFrame([a, b, c, c], schemas.MATCHES)
+    store = TableStore(spark, str(tmp_path))
+    merged = chain.merge_into(store, df)
+    assert [r.match_id for r in merged.collect()] == [2]
+    conflicts = store.read(chain.MATCH_CONFLICTS, schemas.MATCHES).collect()
+    assert sorted(r.referee_name or "" for r in conflicts) == sorted([a["referee_name"] or "", "Someone Else"])
