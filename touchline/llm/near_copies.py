@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.repeats import keyed
+from touchline.llm.repeats import keyed, with_keys
 from touchline.llm.tables import table, written
 from touchline.llm.windows import mixed, names, word_symbols
 
@@ -77,11 +77,12 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 4,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc, part, n_shingles, component_id`` for each row of ``docs``.
+    """``doc, part, n_shingles, component, component_id`` for each row of ``docs``.
 
     Two documents are linked if ``100 * common >= percent * all`` shingles.  The
-    component's id is the smallest document id reachable.  A document without
-    words is linked with nothing.  ``doc`` and ``part`` are those of
+    component's id is the smallest document id reachable, and ``component`` tells
+    components apart even where no row has an id.  A document without words is
+    linked with nothing and has no ``component``.  ``doc`` and ``part`` are those of
     ``repeats.keyed``; equal rows belong to one component, and rows without an id
     come last.
     """
@@ -139,10 +140,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, trees: int =
     more = confirmed(rest.select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")), keys, full, size, percent)
     linked = components(sure.union(more))
 
-    rows = rows.select("doc", "part", "n_shingles", "key").join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    first = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc").alias("component_id"))
-    joined = rows.join(first, (rows.component == first.component) & (rows.n_shingles > 0), "left")
-    return joined.select("doc", "part", "n_shingles", F.coalesce("component_id", "doc").alias("component_id"))
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "key"))
+    rows = rows.select("doc", "part", "n_shingles", "key").join(linked, "key", "left").withColumn("component", component)
+    first = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc").alias("component_id"))
+    return rows.join(first, "component", "left").select(
+        "doc", "part", "n_shingles", "component", F.coalesce("component_id", "doc").alias("component_id"))
 
 
 def confirmed(pairs: DataFrame, keys: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
@@ -177,6 +179,19 @@ def confirmed(pairs: DataFrame, keys: DataFrame, rows: DataFrame, size: int, per
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
+                        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The row with the smallest id of each group of near copies, and all rows without words.
+
+    A row that occurs several times, with equal id and text, counts once.
+    """
+    found = near_copies(docs, size, percent, id_column=id_column, text_column=text_column)
+    first = found.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("doc", "part")).alias("row")).select("row.*")
+    kept = first.union(found.where("component IS NULL").select("doc", "part").distinct())
+    rows = with_keys(docs, id_column, text_column).join(kept, ["doc", "part"]).dropDuplicates(["doc", "part"])
+    return rows.select("row.*")
+
+
 def near_copy_groups(spark: SparkSession, root: str, size: int = 2) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     found = near_copies(table(spark, root, "documents"), size)

@@ -95,17 +95,16 @@ def packed(cut: DataFrame, window: int = 2048, group: int = GROUP) -> DataFrame:
     evenly into groups of about ``group`` rows, and each group fills its own
     sequences, so padding stays small and no task sees more than one group.
     """
-    table = written(cut.withColumn("dealt", F.monotonically_increasing_id()), "pieces")
-    groups = max(1, -(-table.count() // group))
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema if f.name not in ("sequence_id", "offset"))
+    rows = written(cut.drop("sequence_id", "offset").withColumn("dealt", F.monotonically_increasing_id()), "pieces")
+    groups = max(1, -(-rows.count() // group))
 
-    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns=["dealt", "bin"])
-        sequence, offset = best_fit(rows["length"].to_numpy(), window)
-        return rows.assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
+    def fill(key: tuple, lengths: pd.DataFrame) -> pd.DataFrame:
+        sequence, offset = best_fit(lengths["length"].to_numpy(), window)
+        return pd.DataFrame({"dealt": lengths["dealt"], "sequence_id": (int(key[0]) << 32) + sequence, "offset": offset})
 
-    table = table.drop("sequence_id", "offset").withColumn("bin", F.pmod(F.xxhash64("dealt"), F.lit(groups)))
-    return table.groupBy("bin").applyInPandas(fill, f"{types}, sequence_id long, offset long")
+    lengths = rows.select("dealt", F.col("length").cast("long"), F.pmod(F.xxhash64("dealt"), F.lit(groups)).alias("bin"))
+    places = lengths.groupBy("bin").applyInPandas(fill, "dealt long, sequence_id long, offset long")
+    return rows.join(places, "dealt").drop("dealt")
 
 
 def pack_documents(spark: SparkSession, root: str, path: str | None = None, window: int = 2048) -> DataFrame:

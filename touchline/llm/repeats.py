@@ -186,11 +186,15 @@ def _covered(group: pa.Table, window: int, within: bool, kind: np.dtype) -> Iter
         ["doc", "part", "begin", "end"])
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``docs`` with the ``spans`` of each row; null where there are none."""
+def with_keys(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each row of ``docs`` as one ``row``, with the ``doc`` and ``part`` that name it."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), order_key(id_column).alias("doc"), _part(text))
-    return rows.join(spans, ["doc", "part"], "left").select("row", "spans")
+    return docs.select(F.struct("*").alias("row"), order_key(id_column).alias("doc"), _part(text))
+
+
+def with_spans(docs: DataFrame, spans: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each ``row`` of ``docs`` with its ``spans``; null where there are none."""
+    return with_keys(docs, id_column, text_column).join(spans, ["doc", "part"], "left").select("row", "spans")
 
 
 def kept_flags(spans: list | None, length: int) -> np.ndarray:

@@ -51,19 +51,43 @@ def byte_symbols(text: bytes) -> np.ndarray:
     return np.frombuffer(text, np.uint8)
 
 
-def word_symbols(text: bytes) -> np.ndarray:
-    """One hash for each word; words are split at ASCII white space."""
-    raw = np.frombuffer(text, np.uint8)
-    inside = np.concatenate(([False], ~SPACE[raw], [False]))
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of STEP and of its inverse, modulo 2^64."""
+    if len(_cached[0]) < length:
+        _cached[:] = [np.cumprod(np.array([1] + [x] * length, np.uint64)) for x in (STEP, pow(STEP, -1, 2**64))]
+    return _cached[0], _cached[1]
+
+
+_cached: list[np.ndarray] = [np.empty(0, np.uint64)] * 2
+
+
+def word_edges(raw: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word between bytes in ``gaps``."""
+    inside = np.zeros(len(raw) + 2, bool)
+    np.logical_not(gaps[raw], out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    lengths = ends - starts
-    at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    powers = np.cumprod(np.full(lengths.max(), STEP, np.uint64))
-    letters = BYTE_NAMES[raw[inside[1:-1]]] * powers[at]
-    return mixed(np.add.reduceat(letters, np.cumsum(lengths) - lengths))
+    return edges[::2], edges[1::2]
+
+
+def run_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of uint64 ``values`` from each start to its end, modulo 2^64."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=total[1:])
+    return total[ends] - total[starts]
+
+
+def word_symbols(text: bytes, gaps: np.ndarray = SPACE) -> np.ndarray:
+    """One hash for each word; words are split at bytes in ``gaps``, by default ASCII white space."""
+    raw = np.frombuffer(text, np.uint8)
+    if len(raw) > CHUNK:
+        spaces = np.flatnonzero(gaps[raw[CHUNK // 2:]])
+        if len(spaces):
+            cut = CHUNK // 2 + int(spaces[max(0, np.searchsorted(spaces, CHUNK // 2) - 1)])
+            if 0 < cut < len(raw) - 1:
+                return np.concatenate((word_symbols(text[:cut], gaps), word_symbols(text[cut + 1:], gaps)))
+    starts, ends = word_edges(raw, gaps)
+    powers, inverse = _powers(len(raw))
+    return mixed(run_sums(BYTE_NAMES[raw] * powers[:len(raw)], starts, ends) * inverse[starts])
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
