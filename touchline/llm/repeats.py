@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import order_key, written
+from touchline.llm.tables import discard, order_key, written
 from touchline.llm.windows import joined, names
 
 HOT = 20_000
@@ -117,7 +117,10 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
     start = F.expr("at & 4294967295")
     common = single.join(first_place, ["name", "long_name"]).where(later).select(
         "doc", F.expr("at >> 32").alias("part"), start.alias("begin"), (start + window).alias("end"))
-    return covered.unionByName(common).groupBy("doc", "part").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = covered.unionByName(common).groupBy("doc", "part").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = written(spans, "spans")
+    discard(anchors, near)
+    return spans
 
 
 def _surroundings(name, doc, at, long_name, near) -> pa.RecordBatch:
