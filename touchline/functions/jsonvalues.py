@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WRAP_KEY = "v"
+_END = "end of document 5d1f0c"
 
 
 def strict_parse(text: Column) -> Column:
     """Parse a whole document; NULL if it is not exactly one JSON value.
 
     ``try_parse_json`` alone stops at the end of the first value and accepts
-    trailing text.  Wrapping the text as the value of an object makes the
-    parser reach the closing brace, so anything after the value is an error.
+    trailing text.  Here the text is the first of two array elements, and a
+    marker is the second.  Text that goes on after its value breaks the array
+    or moves the marker, so it is an error.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"%s":' % _WRAP_KEY), text, F.lit("}")))
-    return F.variant_get(wrapped, "$." + _WRAP_KEY, "variant")
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    alone = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "string") == _END)
+    return F.when(alone, F.get(pair, 0))
 
 
 def as_array(v: Column) -> Column:
@@ -39,11 +41,6 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<__probe__:variant>").isNotNull()
 
 
-def is_present(v: Column) -> Column:
-    """The key exists (a JSON null counts as present)."""
-    return v.isNotNull()
-
-
 def is_null_value(v: Column) -> Column:
     """The key exists and holds JSON null."""
     return v.isNotNull() & F.is_variant_null(v)
@@ -59,10 +56,11 @@ def as_int(v: Column) -> Column:
 
 
 def as_lossless_int(v: Column) -> tuple[Column, Column]:
-    """(value, ok): an integral number or digit text, without rounding."""
+    """(value, ok): an integral number or digit text, without rounding; booleans are refused."""
     i = F.try_variant_get(v, "$", "bigint")
     d = F.try_variant_get(v, "$", "double")
-    ok = v.isNull() | F.is_variant_null(v) | (i.isNotNull() & (d.isNull() | (d == i.cast("double"))))
+    whole = i.isNotNull() & (d.isNull() | (d == i.cast("double"))) & (F.schema_of_variant(v) != "BOOLEAN")
+    ok = v.isNull() | F.is_variant_null(v) | whole
     return F.when(ok, i), ok
 
 

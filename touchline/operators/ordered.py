@@ -34,7 +34,8 @@ def positions(df: DataFrame, key: str, order: list[Column], partitions: int | No
                                                 F.count(F.lit(1)).alias("_len"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_len").over(before), F.lit(0)))
-    joined = numbered.join(runs.select("_part", key, "_first", "_offset"), ["_part", key])
+    runs = runs.select(F.col("_part").alias("_run"), F.col(key).alias("_key"), "_first", "_offset")
+    joined = numbered.join(runs, (F.col("_part") == F.col("_run")) & F.col(key).eqNullSafe(F.col("_key")))
     return joined.select(*df.columns, (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("_pos"))
 
 

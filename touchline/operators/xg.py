@@ -33,7 +33,8 @@ def shots_from_files(landed: DataFrame) -> DataFrame:
     el = files.select("path", F.explode(arr).alias("e"))
     e = F.col("e")
     loc = J.as_array(J.get(e, "$.location"))
-    x, y = J.as_double(F.get(loc, 0)), J.as_double(F.get(loc, 1))
+    number = lambda v: F.when(F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), J.as_double(v))
+    x, y = (F.when(F.size(loc) == 2, number(F.get(loc, i))) for i in (0, 1))
     rows = el.select(
         "path", J.as_text(J.get(e, "$.id")).alias("event_id"),
         J.as_text(J.get(e, "$.type.name")).alias("_type"), x.alias("x"), y.alias("y"),

@@ -27,15 +27,13 @@ def stratified_event_sample(spark: SparkSession, root: str, seed: int = SAMPLE_S
                             fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """A reproducible ~1% Bernoulli sample of event rows, rows unchanged.
 
-    Each row's draw hashes the seed with the row's file name and position in
-    that file, so exact duplicate rows are drawn independently and the same
-    files always give the same sample.
+    Each draw hashes the seed, the row and its number among equal rows.  So equal
+    rows are drawn independently, and the files that hold the table don't matter.
     """
-    t = feed(spark, root)
-    raw = spark.read.parquet(t.path("match_events"))
-    identity = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    columns = [raw[c] for c in t.events().columns]
-    return A.stratified_sample(raw, seed, fraction, identity).select(*columns)
+    events = feed(spark, root).events()
+    counted = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    return A.stratified_sample(copies, seed, fraction, [F.col(c) for c in [*events.columns, "_copy"]]).select(*events.columns)
 
 
 def approx_top_players(spark: SparkSession, root: str) -> DataFrame:
