@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.tables import table
 
 CUT = re.compile(r" (?=\S)")
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_500_000
 _encoders: dict[str, Encoder] = {}
 
 
