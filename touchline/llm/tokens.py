@@ -51,7 +51,8 @@ class Encoder:
         # A special token between words keeps them apart, and one call is faster than thousands.
         for at in range(0, len(words), 2000):
             some = words[at:at + 2000]
-            ids = np.array(self.encode(self.mark[1].join(some)).ids, np.uint32)
+            whole = self.tokenizer.encode_batch_fast([self.mark[1].join(some)], add_special_tokens=False)[0]
+            ids = np.array(whole.ids, np.uint32)
             ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids))
             start = 0
             for word, end in zip(some, ends, strict=True):
