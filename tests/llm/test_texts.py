@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -87,6 +88,21 @@ def test_kept_words_are_joined_by_one_space(docs):
         assert len(r.kept.split()) == r.n_words - r.n_removed and r.kept == " ".join(r.kept.split())
 
 
+def test_texts_with_equal_checksums_stay_apart(spark):
+    """Two rows without an id are two rows, even if a short checksum of their made-up texts is the same."""
+    draw, seen = random.Random(9), {}
+    while True:
+        one = " ".join(f"w{draw.randint(0, 9999)}" for _ in range(12))
+        other = seen.setdefault(zlib.crc32(one.encode()) & (2**31 - 1), one)
+        if other != one:
+            break
+    docs = spark.createDataFrame([(None, one), (None, other)], "doc_id long, text string")
+    assert {r.text for r in without_near_copies(docs).collect()} == {one, other}
+    docs = docs.union(spark.createDataFrame([(1, one)], docs.schema))
+    for found in (remove_repeated_bytes(docs, 20), remove_repeated_words(docs, 6)):
+        assert {(r.doc_id, r.text, r.n_removed > 0) for r in found.collect()} == {(1, one, False), (None, one, True), (None, other, False)}
+
+
 def test_near_copies_equal_an_exhaustive_join(spark):
     draw, rows = random.Random(4), []
     for group in range(12):

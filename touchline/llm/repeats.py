@@ -11,7 +11,7 @@ windows share (``windows.anchors``).  The search has three steps:
    aggregate and a join by window instead, so no task gathers a common line.
 
 Document order is the id; rows without an id come last.  Rows that share an id
-are told apart by a hash of their text.  Exact repeats of a row give the same
+are told apart by a 64-bit hash of their text.  Exact repeats of a row give the same
 result for each copy.
 """
 
@@ -29,11 +29,10 @@ from touchline.llm.windows import joined, names
 
 HOT = 20_000
 ROWS = 100_000
-MASK = np.int64(0xFFFFFFFF)
 
 
 def _part(text: Column) -> Column:
-    return F.crc32(F.encode(text, "utf-8")).bitwiseAND(2**31 - 1).alias("part")
+    return F.xxhash64(F.encode(text, "utf-8")).alias("part")
 
 
 def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -59,12 +58,11 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
             doc, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for row, name, at, *_ in joined((symbols(x.as_py()) for x in batch.column(2)), window, inner):
                 yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(doc[row]),
-                                                  pa.array(part[row] << 32 | at)], ["name", "doc", "at"])
+                                                  pa.array(part[row]), pa.array(at)], ["name", "doc", "part", "at"])
 
-    found = keys.mapInArrow(find, "name long, doc long, at long")
+    found = keys.mapInArrow(find, "name long, doc long, part long, at long")
     counts = found.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    kept = found.join(counts, "name").select("doc", F.expr("at >> 32").alias("part"),
-                                             (F.expr("at & 4294967295") * 2 + (F.col("n") > hot).cast("long")).alias("at"))
+    kept = found.join(counts, "name").select("doc", "part", (F.col("at") * 2 + (F.col("n") > hot).cast("long")).alias("at"))
     anchors = written(kept.groupBy("doc", "part").agg(F.collect_set("at").alias("at")), "anchors")
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,21 +82,21 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
                     for lo in range(0, len(pick), ROWS):
                         some = pick[lo:lo + ROWS]
                         lengths = last[some] - first[some] + 1
-                        where = part[row[some]] << 32 | first[some]
+                        owner = row[some]
                         if hot_part:
                             each = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                             begins = np.repeat(begin[some] + first[some], lengths) + each
                             long_name = names(held, window)[begins]
-                            yield _surroundings(np.repeat(name[some], lengths), np.repeat(doc[row[some]], lengths),
-                                                np.repeat(where, lengths) + each, long_name, None)
+                            yield _surroundings(np.repeat(name[some], lengths), np.repeat(doc[owner], lengths), np.repeat(part[owner], lengths),
+                                                np.repeat(first[some], lengths) + each, long_name, None)
                         else:
                             sizes = lengths + window - 1
                             index = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                             near = held[np.repeat(begin[some] + first[some], sizes) + index]
-                            yield _surroundings(name[some], doc[row[some]], where, None, (near, sizes))
+                            yield _surroundings(name[some], doc[owner], part[owner], first[some], None, (near, sizes))
 
     texts = keys.join(anchors, ["doc", "part"]).select("doc", "part", "body", "at")
-    near = texts.mapInArrow(surround, "name long, doc long, at long, long_name long, near binary")
+    near = texts.mapInArrow(surround, "name long, doc long, part long, at long, long_name long, near binary")
     near = written(near, "surroundings")
 
     def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,24 +104,21 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
             yield from _covered(group, window, within, kind)
 
     spans = "doc long, part long, begin long, end long"
-    cold = near.where("near is not null").select("name", "doc", "at", "near").repartition("name")
-    covered = cold.sortWithinPartitions("name", "doc", "at").mapInArrow(earliest, spans)
-    single = near.where("near is null").select("name", "long_name", "doc", "at")
+    cold = near.where("near is not null").select("name", "doc", "part", "at", "near").repartition("name")
+    covered = cold.sortWithinPartitions("name", "doc", "part", "at").mapInArrow(earliest, spans)
+    single = near.where("near is null").select("name", "long_name", "doc", "part", "at")
     # MIN of a struct finds the earliest document and, in it, the earliest start.
-    first_place = single.groupBy("name", "long_name").agg(F.min(F.struct("doc", "at")).alias("first"))
-    later = F.col("first.doc") < F.col("doc")
-    if within:
-        later = later | ((F.col("first.doc") == F.col("doc")) & (F.col("first.at") < F.col("at")))
-    start = F.expr("at & 4294967295")
+    first_place = single.groupBy("name", "long_name").agg(F.min(F.struct("doc", "part", "at")).alias("first"))
+    later = F.col("first") < F.struct("doc", "part", "at") if within else F.col("first.doc") < F.col("doc")
     common = single.join(first_place, ["name", "long_name"]).where(later).select(
-        "doc", F.expr("at >> 32").alias("part"), start.alias("begin"), (start + window).alias("end"))
+        "doc", "part", F.col("at").alias("begin"), (F.col("at") + window).alias("end"))
     spans = covered.unionByName(common).groupBy("doc", "part").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     spans = written(spans, "spans")
     discard(anchors, near)
     return spans
 
 
-def _surroundings(name, doc, at, long_name, near) -> pa.RecordBatch:
+def _surroundings(name, doc, part, at, long_name, near) -> pa.RecordBatch:
     n = len(name)
     if near is None:
         body = pa.nulls(n, pa.binary())
@@ -132,8 +127,8 @@ def _surroundings(name, doc, at, long_name, near) -> pa.RecordBatch:
         offsets = np.concatenate(([0], np.cumsum(sizes) * symbols.itemsize)).astype(np.int32)
         body = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(symbols))])
     long_name = pa.nulls(n, pa.int64()) if long_name is None else pa.array(long_name.view(np.int64))
-    return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(doc), pa.array(at), long_name, body],
-                                      ["name", "doc", "at", "long_name", "near"])
+    return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(doc), pa.array(part), pa.array(at), long_name, body],
+                                      ["name", "doc", "part", "at", "long_name", "near"])
 
 
 def _whole_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -160,7 +155,7 @@ def _whole_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _covered(group: pa.Table, window: int, within: bool, kind: np.dtype) -> Iterator[pa.RecordBatch]:
     """Runs of windows whose content also stands earlier, for whole anchors' rows."""
     group = group.combine_chunks()
-    doc, at = group.column("doc").to_numpy(), group.column("at").to_numpy()
+    doc, part, at = (group.column(x).to_numpy() for x in ("doc", "part", "at"))
     near = group.column("near").combine_chunks()
     near = near.chunk(0) if isinstance(near, pa.ChunkedArray) else near
     offsets = np.frombuffer(near.buffers()[1], np.int32)[near.offset:near.offset + len(near) + 1].astype(np.int64) // kind.itemsize
@@ -170,22 +165,24 @@ def _covered(group: pa.Table, window: int, within: bool, kind: np.dtype) -> Iter
     row = np.repeat(np.arange(len(doc)), windows)
     step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
     name = names(symbols, window)[offsets[row] + step]
-    # Rows come by document and start, so the first of equal names is the earliest place.
+    # Rows come by document, part and start, so the first of equal names is the earliest place.
     by = np.argsort(name, kind="stable")
     head = np.concatenate(([True], name[by][1:] != name[by][:-1]))
     first = np.empty(len(by), np.int64)
     first[by] = by[np.flatnonzero(head)[np.cumsum(head) - 1]]
     start = at[row] + step
-    repeated = doc[row[first]] < doc[row]
+    source = row[first]
+    repeated = doc[source] < doc[row]
     if within:
-        repeated |= (doc[row[first]] == doc[row]) & (start[first] < start)
+        sooner = (part[source] < part[row]) | ((part[source] == part[row]) & (start[first] < start))
+        repeated |= (doc[source] == doc[row]) & sooner
     hit = np.flatnonzero(repeated)
     if not len(hit):
         return
     fresh = np.concatenate(([True], (row[hit][1:] != row[hit][:-1]) | (hit[1:] != hit[:-1] + 1)))
     begin, end = hit[fresh], hit[np.concatenate((np.flatnonzero(fresh)[1:], [len(hit)])) - 1]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(doc[row[begin]]), pa.array(at[row[begin]] >> 32), pa.array(start[begin] & MASK), pa.array((start[end] & MASK) + window)],
+        [pa.array(doc[row[begin]]), pa.array(part[row[begin]]), pa.array(start[begin]), pa.array(start[end] + window)],
         ["doc", "part", "begin", "end"])
 
 
