@@ -1,10 +1,9 @@
 """Remove byte strings that an earlier document already holds.
 
-The method is the prefix doubling of suffix arrays, run on Spark: positions get
-ranks for strings of half the length, ranks that occur once are final, and only
-the others are ranked again by the pair (rank here, rank half a length on).
-Ranks are hashes, since equality is all that the removal needs, and positions
-are those that ``windows.anchors`` picks from each window.
+Each string of the full length is served by a string of half the length inside
+it, which ``windows.anchors`` picks by the smallest hash.  Those are counted once
+over the corpus.  Only around the ones that repeat are the full strings compared,
+by 64-bit hashes, since equality is all that the removal needs.
 """
 
 from __future__ import annotations
