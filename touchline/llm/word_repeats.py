@@ -1,7 +1,7 @@
 """Remove passages of words that already stood earlier in the corpus.
 
-Windows double level by level: short runs of words are counted first, and only
-runs that repeat are extended to whole windows and compared again.
+Runs of half a window's length are counted first, and only those that repeat are
+extended, in one step, to whole windows and compared again.
 """
 
 from __future__ import annotations
