@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.llm.byte_repeats import remove_repeated_bytes
-from touchline.llm.near_copies import near_copies, without_near_copies
+from touchline.llm.near_copies import TOKENS, leaves, near_copies, trees_for, without_near_copies
 from touchline.llm.packing import packed, token_pieces
 from touchline.llm.repeats import repeated_spans
 from touchline.llm.segmentations import Lattice, decoded, segmentations
@@ -130,6 +130,21 @@ def test_near_copies_equal_an_exhaustive_join(spark):
     assert kept == sorted({x[2] for x in want})
 
 
+@pytest.mark.parametrize("percent", [50, 60, 80])
+def test_trees_bring_pairs_at_the_threshold_together(percent):
+    random_ = np.random.default_rng(5)
+    one, other = random_.integers(0, 2**32, (2, 10_000, TOKENS), dtype=np.uint64)
+    other = np.where(random_.random(one.shape) < percent / 100, one, other)
+    trees = trees_for(percent, 4)
+    met = (leaves(one, trees, 4) == leaves(other, trees, 4)).any(1)
+    assert met.mean() > 0.995
+
+
+def test_hopeless_thresholds_are_refused():
+    with pytest.raises(ValueError, match="higher threshold"):
+        trees_for(5, 4)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(none).count() == remove_repeated_words(none).count() == near_copies(none).count() == 0

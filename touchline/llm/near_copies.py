@@ -3,8 +3,8 @@
 A document's set of word shingles gives ``TOKENS`` minwise tokens.  A tree
 sends the document down two branches at each node, each chosen by the node for
 one token, so similar documents meet in some leaf with high probability and
-others rarely do.  ``trees`` independent trees raise the recall.  The depth
-grows with the logarithm of the number of sets, which keeps leaves small.
+others rarely do.  The threshold and the wanted recall give the number of trees.
+The depth grows with the logarithm of the number of sets, which keeps leaves small.
 
 Equal sets are one node from the start.  In each leaf, all are compared with
 the leaf's first member.  Confirmed links join most of a large group of copies
@@ -28,6 +28,7 @@ from touchline.llm.tables import table, written
 from touchline.llm.windows import mixed, names, word_symbols
 
 TOKENS = 64
+RECALL, LEAST_TREES, MOST_TREES = 0.999, 4, 64
 FACTORS = np.random.default_rng(23).integers(1, 2**63, TOKENS, dtype=np.uint64) | np.uint64(1)
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -59,6 +60,21 @@ def leaves(tokens: np.ndarray, trees: int, depth: int) -> np.ndarray:
     return node
 
 
+def trees_for(percent: int, depth: int, recall: float = RECALL) -> int:
+    """How many trees bring a pair with ``percent`` of its shingles in common together with probability ``recall``."""
+    share = percent / 100
+    equal = np.arange(TOKENS + 1)
+    # All trees draw on the same tokens, of which a pair has a binomial number in common.
+    chance = np.array([math.comb(TOKENS, int(x)) * share**int(x) * (1 - share)**(TOKENS - int(x)) for x in equal])
+    meet = np.ones(TOKENS + 1)
+    for _ in range(depth):
+        meet = 1 - (1 - equal / TOKENS * meet)**2
+    for trees in range(LEAST_TREES, MOST_TREES + 1):
+        if chance @ (1 - meet)**trees <= 1 - recall:
+            return trees
+    raise ValueError(f"{MOST_TREES} trees don't find pairs at {percent} percent with a recall of {recall}; take a higher threshold.")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``key`` and ``component``, the smallest key that it is linked with, for links ``a, b``."""
     both = links.select("a", "b").union(links.select("b", "a")).toDF("key", "other").distinct()
@@ -75,11 +91,13 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 4,
+def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float = RECALL,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc, part, n_shingles, component, component_id`` for each row of ``docs``.
 
-    Two documents are linked if ``100 * common >= percent * all`` shingles.  The
+    Two documents are linked if ``100 * common >= percent * all`` shingles.  A pair
+    at the threshold is found with probability ``recall``, a closer one with a
+    higher one; a threshold too low for that is refused.  The
     component's id is the smallest document id reachable, and ``component`` tells
     components apart even where no row has an id.  A document without words is
     linked with nothing and has no ``component``.  ``doc`` and ``part`` are those of
@@ -105,6 +123,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, trees: int =
     full = rows.where("n_shingles > 0")
     unique = full.groupBy("key").agg(F.min("sketch").alias("sketch"), F.min("tokens").alias("tokens"))
     depth = max(3, math.ceil(math.log(max(full.count(), 2), 24)))
+    trees = trees_for(percent, depth, recall)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
