@@ -1,5 +1,8 @@
 """Vector searches against brute force, on small made-up vectors with odd rows."""
 
+import math
+from fractions import Fraction
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -30,6 +33,16 @@ def test_exact_scores_and_ties(spark):
     assert got == {i: best(usable_rows, i, 5, lambda v: np.floor(v * 256)) for i, _ in usable_rows if i % 50 == 0}
 
 
+def test_large_components_keep_exact_scores(spark):
+    """Only sums that no long can hold are held at its ends."""
+    vectors = {0: [1.0, 0.0, 1.0], 1: [1e10, 5.0, 0.0], 2: [2.0**52, 0.0, -(2.0**52)], 3: [1e300, 0.0, 0.0], 4: [-1e300, 1e308, 0.0], 5: [2.0**50, 9.0, 3.0]}
+    rows = usable(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"))
+    got = {(r.query_id, r.vec_id): r.score for r in top_products(rows, rows).collect()}
+    whole = {i: [math.floor(Fraction(x) * 256) for x in v] for i, v in vectors.items()}
+    exact = {(i, j): sum(x * y for x, y in zip(whole[i], whole[j], strict=True)) for i in whole for j in whole if i != j}
+    assert got == {pair: max(-(2**63 - 1), min(2**63 - 1, x)) for pair, x in exact.items()}
+
+
 def test_counted_collisions_find_most(spark):
     rows = usable(spark.createDataFrame(made_up() + ODD, "vec_id long, embedding array<double>"))
     found = largest_products(rows, rows.where(F.col("id") % 20 == 0), 10).collect()

@@ -10,18 +10,39 @@ from touchline.llm.tables import table
 from touchline.llm.vectors import best, nearest, one_per_id, usable
 
 TOGETHER = 64
-LARGEST = 2.0**31
+SAFE = 2.0**62
+LONG = 2**63 - 1
 
 
 def whole_numbers(vectors: np.ndarray, scale: float) -> np.ndarray:
-    return np.clip(np.floor(vectors * scale), -LARGEST, LARGEST).astype(np.int64)
+    """``floor(scale * x)`` as doubles, which hold it exactly; none is infinite."""
+    most = np.finfo(np.float64).max
+    with np.errstate(over="ignore"):
+        return np.clip(np.floor(vectors * scale), -most, most)
+
+
+def longs(numbers: np.ndarray) -> np.ndarray:
+    """Whole doubles as int64; what lies beyond ``SAFE`` is cut, and ``mend`` replaces its scores."""
+    return np.clip(numbers, -SAFE, SAFE).astype(np.int64)
+
+
+def mend(scores: np.ndarray, weights: np.ndarray, terms: np.ndarray) -> None:
+    """Compute again, in integers of any length, each score whose sum might have left a long on the way."""
+    with np.errstate(over="ignore"):
+        if np.abs(weights).max(initial=0) * np.abs(terms).max(initial=0) * weights.shape[1] < SAFE:
+            return
+        reach = np.abs(weights) @ np.abs(terms).T
+    for row, query in np.argwhere(~(reach < SAFE)):
+        both = np.flatnonzero((weights[row] != 0) & (terms[query] != 0))
+        exact = sum(int(x) * int(y) for x, y in zip(weights[row, both], terms[query, both], strict=True))
+        scores[row, query] = max(-LONG, min(LONG, exact))
 
 
 def top_products(rows: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256.0) -> DataFrame:
     """The ``k`` highest scores of each query: ``query_id, rank, vec_id, score``.
 
-    Components become ``floor(scale * x)``, held within 2^31 either way.  Each
-    component has a posting list of the rows where it isn't zero, and a query
+    Components become ``floor(scale * x)``, and scores are exact; one beyond the
+    range of a long counts as 2^63 - 1 or its negative.  Each component has a posting list of the rows where it isn't zero, and a query
     adds its weight times the list to one score for each row of a block.  A row
     with the query's own id doesn't count.  Of several queries with one id, the
     smallest vector counts.
@@ -29,7 +50,8 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 5, scale: float =
     queries = one_per_id(queries)
 
     def search(asked, questions, ids, vectors):
-        weights, terms = whole_numbers(vectors, scale), whole_numbers(questions, scale)
+        numbers, asked_numbers = whole_numbers(vectors, scale), whole_numbers(questions, scale)
+        weights, terms = longs(numbers), longs(asked_numbers)
         lists = [np.flatnonzero(x) for x in weights.T]
         weights = [x[some] for x, some in zip(weights.T, lists, strict=True)]
         out = []
@@ -41,6 +63,7 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 5, scale: float =
                     scores += weights[term][:, None] * some[:, term]
                 else:
                     scores[lists[term]] += weights[term][:, None] * some[:, term]
+            mend(scores, numbers, asked_numbers[start:start + TOGETHER])
             for query, score in zip(asked[start:start + TOGETHER], np.ascontiguousarray(scores.T), strict=True):
                 others = np.flatnonzero(ids != query)
                 top = others[best(score[others], k)]
