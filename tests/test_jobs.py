@@ -6,15 +6,16 @@ from tests.conftest import rows_of, sf_dir
 from touchline import schemas
 from touchline.operators import event_files as EF
 from touchline.plans import chain, loading
+from touchline.sources.lasting import LastingTables
 from touchline.sources.tables import FeedTables, TableStore
 from touchline.streaming import jobs as streams
 
 
 def test_merge_is_independent_of_batch_split_and_order(spark, tmp_path):
     matches = FeedTables(spark, sf_dir("odd")).matches()
-    whole = TableStore(spark, str(tmp_path / "whole"))
+    whole = LastingTables(spark, str(tmp_path / "whole"))
     expected = rows_of(chain.merge_into(whole, matches))
-    split = TableStore(spark, str(tmp_path / "split"))
+    split = LastingTables(spark, str(tmp_path / "split"))
     dates = sorted(r[0] for r in matches.select("ingestion_date").distinct().collect())
     for d in reversed(dates):
         chain.merge_into(split, matches.filter(F.col("ingestion_date") == d))
@@ -36,9 +37,9 @@ def test_resumable_load_survives_a_stop_and_equals_one_load(spark, tmp_path):
     load.run(first)
     load.stage(second)                      # stopped before its commit
     assert rows_of(load.table("events", schemas.EVENTS)) != expected
-    load.run(second)                        # restart: the same batch is rewritten
+    load.run(second)                        # restart: the same files are loaded again
     load.run(landed)
-    load.run(landed)                        # nothing new: an empty batch
+    load.run(landed)                        # nothing new
     assert rows_of(load.table("events", schemas.EVENTS)) == expected
 
 
@@ -191,7 +192,7 @@ def test_merge_sends_ambiguous_newest_rows_to_conflicts(spark, tmp_path):
     b = dict(a, referee_name="Someone Else")  # made-up correction on the same date
     c = dict(rows, match_id=2)
     df = spark.createDataFrame([a, b, c, c], schemas.MATCHES)
-    store = TableStore(spark, str(tmp_path))
+    store = LastingTables(spark, str(tmp_path))
     merged = chain.merge_into(store, df)
     assert [r.match_id for r in merged.collect()] == [2]
     conflicts = store.read(chain.MATCH_CONFLICTS, schemas.MATCHES).collect()

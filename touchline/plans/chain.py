@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline import schemas
 from touchline.operators import event_files as EF
@@ -12,33 +11,34 @@ from touchline.operators import gold
 from touchline.operators import snapshots as S
 from touchline.plans import loading as L
 from touchline.operators.joins import semi_join_checked
-from touchline.plans.common import feed, run_store
+from touchline.plans.common import feed, lasting_tables, run_store
+from touchline.sources.lasting import Change, LastingTables
 from touchline.sources.tables import FeedTables, TableStore
 
 CURRENT_MATCHES, MATCH_CONFLICTS = "current_matches", "match_conflicts"
 
 
-def merge_into(store: TableStore, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` match rows into the store's current-matches table.
+def merge_into(tables: LastingTables, incoming: DataFrame) -> DataFrame:
+    """Upsert ``incoming`` match rows into the lasting current-matches table.
 
-    The store keeps the current rows and, for conflicting matches, all their
+    The tables keep the current rows and, for conflicting matches, all their
     distinct newest rows; merging always starts from both, so the result does
-    not depend on how the rows were split into batches or ordered.
+    not depend on how the rows were split into batches or ordered.  Both
+    tables change together.
     """
-    state = (store.read_or_empty(CURRENT_MATCHES, schemas.MATCHES)
-             .unionByName(store.read_or_empty(MATCH_CONFLICTS, schemas.MATCHES)))
+    change = tables.change()
+    state = (change.read(CURRENT_MATCHES, schemas.MATCHES)
+             .unionByName(change.read(MATCH_CONFLICTS, schemas.MATCHES)))
     merged, conflicts = S.merge_match_snapshots(state, incoming.select(*schemas.columns(schemas.MATCHES)))
-    staged = TableStore(store.spark, store.path("_merge"))
-    staged.replace(CURRENT_MATCHES, merged)
-    staged.replace(MATCH_CONFLICTS, conflicts)
-    store.replace(CURRENT_MATCHES, staged.read(CURRENT_MATCHES, schemas.MATCHES))
-    store.replace(MATCH_CONFLICTS, staged.read(MATCH_CONFLICTS, schemas.MATCHES))
-    return store.read(CURRENT_MATCHES, schemas.MATCHES)
+    change.replace(CURRENT_MATCHES, merged)
+    change.replace(MATCH_CONFLICTS, conflicts)
+    change.commit()
+    return tables.read(CURRENT_MATCHES, schemas.MATCHES)
 
 
 def merge_match_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    store = run_store(spark, "merge_match_snapshots")
-    return merge_into(store, feed(spark, root).matches())
+    """Merge the feed's match rows into the table kept from earlier runs."""
+    return merge_into(lasting_tables(spark, root, "current_matches"), feed(spark, root).matches())
 
 
 class LayeredSilver:
@@ -84,81 +84,40 @@ def bronze_to_gold_run(spark: SparkSession, root: str) -> DataFrame:
 
 # --- resumable events load ---------------------------------------------------
 
-COMMITTED, PENDING, BATCH = "committed_files", "_pending_files", "batch"
-_BATCH_TABLES = (L.EVENTS, L.LINEUPS, L.DEAD_LETTERS, L.REJECTED_ROWS, L.LOAD_METRICS)
+LOADED_FILES = "loaded_files"
+PATHS = T.StructType([T.StructField("path", T.StringType())])
 
 
 class ResumableEventLoad:
     """Incremental events load over a growing set of landed files.
 
-    Each run takes the landed event files whose path is not yet committed,
-    writes their events, lineups, dead letters, rejected rows and counters
-    into a new ``batch=<n>`` folder of each table, and only then records the
-    paths with that batch number in ``committed_files`` -- the commit.  Readers
-    see only committed batches, so a run stopped at any point leaves nothing
-    visible, and the restart rewrites the same batch folder from scratch:
-    no file is lost or loaded twice.
+    Each run takes the landed event files whose path is not recorded yet.  Their
+    events, lineups, dead letters, rejected rows and counters become visible
+    together with the record of their paths, so a run stopped at any point leaves
+    nothing behind that counts, and the next one loads the same files again.
     """
 
     def __init__(self, spark: SparkSession, state_root: str):
-        self.spark = spark
-        self.store = TableStore(spark, state_root)
+        self.tables = LastingTables(spark, state_root)
 
-    def committed(self) -> DataFrame:
-        schema = "path string, batch bigint"
-        if self.store.exists(COMMITTED):
-            return self.spark.read.schema(schema).parquet(self.store.path(COMMITTED))
-        return self.spark.createDataFrame([], schema)
-
-    def next_batch(self) -> int:
-        last = self.committed().agg(F.max(BATCH)).first()[0]
-        return 0 if last is None else int(last) + 1
-
-    def pending(self, landed: DataFrame) -> DataFrame:
+    def stage(self, landed: DataFrame) -> Change:
+        """Load the pending files; nothing is visible before the change is committed."""
+        change = self.tables.change()
         files = EF.event_files(landed)
-        return files.join(self.committed().select("path"), "path", "left_anti")
-
-    def stage(self, landed: DataFrame) -> int:
-        """Fix the pending file list, then write its outputs into the next batch.
-
-        Nothing staged is visible until :meth:`commit` records the batch.
-        """
-        batch = self.next_batch()
-        pending_path = f"{self.store.path(PENDING)}/{BATCH}={batch}"
-        self.pending(landed).select("path").write.mode("overwrite").parquet(pending_path)
-        pending = self.spark.read.parquet(pending_path)
-        files = semi_join_checked(EF.event_files(landed), pending, "path")
-        parsed = EF.parse_event_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            out = L.event_outputs(parsed)
-            for name, df in ((L.EVENTS, out.events), (L.LINEUPS, out.lineups),
-                             (L.DEAD_LETTERS, out.dead_letters), (L.REJECTED_ROWS, out.rejected_rows),
-                             (L.LOAD_METRICS, out.counters)):
-                df.write.mode("overwrite").parquet(f"{self.store.path(name)}/{BATCH}={batch}")
-        finally:
-            parsed.unpersist()
-        return batch
-
-    def commit(self, batch: int) -> None:
-        """Record the batch's files as loaded: one atomic write."""
-        pending = self.spark.read.parquet(f"{self.store.path(PENDING)}/{BATCH}={batch}")
-        pending.write.mode("overwrite").parquet(f"{self.store.path(COMMITTED)}/{BATCH}={batch}")
+        pending = files.select("path").join(change.read(LOADED_FILES, PATHS), "path", "left_anti")
+        change.append(LOADED_FILES, pending)
+        L.load_event_files(semi_join_checked(files, change.new_rows(LOADED_FILES, PATHS), "path"), change)
+        return change
 
     def run(self, landed: DataFrame) -> DataFrame:
-        self.commit(self.stage(landed))
+        self.stage(landed).commit()
         return self.table(L.EVENTS, schemas.EVENTS)
 
-    def table(self, name: str, schema) -> DataFrame:
-        """Rows of committed batches only."""
-        if not self.store.exists(name):
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(self.store.path(name))
-        batches = self.committed().select(BATCH).distinct()
-        visible = rows.join(batches, BATCH, "left_semi")
-        return visible.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    def table(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.tables.read(name, schema)
 
 
 def resume_events_load(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental run over the landed files; returns the whole events table."""
-    state = run_store(spark, "resume_events_load").root
-    return ResumableEventLoad(spark, state).run(feed(spark, root).landed_files())
+    """Load the event files that earlier runs have not; returns the whole events table."""
+    load = ResumableEventLoad(spark, lasting_tables(spark, root, "resumable_events").root)
+    return load.run(feed(spark, root).landed_files())

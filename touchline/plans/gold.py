@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.operators import gold
-from touchline.plans.common import feed, run_store
+from touchline.plans.common import feed, lasting_tables
 
 
 def team_match_stats(spark: SparkSession, root: str) -> DataFrame:
     """Replace the gold team table from the feed's matches and events."""
-    tables = feed(spark, root)
-    store = run_store(spark, "team_match_stats")
-    store.replace("gold_team_match_stats", gold.team_match_stats(tables.matches(), tables.events()))
+    tables, store = feed(spark, root), lasting_tables(spark, root, "gold")
+    change = store.change()
+    change.replace("gold_team_match_stats", gold.team_match_stats(tables.matches(), tables.events()))
+    change.commit()
     return store.read("gold_team_match_stats", schemas.GOLD_TEAM_MATCH_STATS)
 
 
 def player_match_stats(spark: SparkSession, root: str) -> DataFrame:
     """Replace the gold player table from the feed's matches, events and lineups."""
-    tables = feed(spark, root)
-    store = run_store(spark, "player_match_stats")
-    store.replace("gold_player_match_stats",
-                  gold.player_match_stats(tables.matches(), tables.events(), tables.lineups()))
+    tables, store = feed(spark, root), lasting_tables(spark, root, "gold")
+    change = store.change()
+    change.replace("gold_player_match_stats",
+                   gold.player_match_stats(tables.matches(), tables.events(), tables.lineups()))
+    change.commit()
     return store.read("gold_player_match_stats", schemas.GOLD_PLAYER_MATCH_STATS)

@@ -63,6 +63,20 @@ class FeedTables:
 # files large and lets date-bounded reads prune whole folders.
 DATE_PARTITIONED = {"events", "lineups"}
 
+
+
+def partitioned_writer(name: str, rows: DataFrame, mode: str):
+    """A writer that lays silver tables out by snapshot date.
+
+    Rows of one date come together first, so a load leaves few files for each
+    date; adaptive execution splits a large date over several tasks.
+    """
+    if name in DATE_PARTITIONED and "ingestion_date" in rows.columns:
+        rows = rows.sparkSession.sql("SELECT /*+ REBALANCE(ingestion_date) */ * FROM {rows}", rows=rows)
+        return rows.write.mode(mode).partitionBy("ingestion_date")
+    return rows.write.mode(mode)
+
+
 # Hash-bucket column of tables whose rows are replaced per key.
 BUCKET_COLUMN = "key_bucket"
 
@@ -83,19 +97,13 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def _writer(self, name: str, df: DataFrame, mode: str):
-        writer = df.write.mode(mode)
-        if name in DATE_PARTITIONED and "ingestion_date" in df.columns:
-            writer = writer.partitionBy("ingestion_date")
-        return writer
-
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, creating the table on first write."""
-        self._writer(name, df, "append").parquet(self.path(name))
+        partitioned_writer(name, df, "append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
-        self._writer(name, df, "overwrite").option("partitionOverwriteMode", "static") \
+        partitioned_writer(name, df, "overwrite").option("partitionOverwriteMode", "static") \
             .parquet(self.path(name))
 
     def replace_partitions(self, name: str, df: DataFrame, by: list[str]) -> None:
