@@ -20,6 +20,8 @@ included, becomes an event row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,8 +128,11 @@ def _elements(parsed: DataFrame) -> DataFrame:
         F.explode(F.coalesce(F.col("elements"), F.array())).alias("a"))
 
 
-def event_rows(parsed: DataFrame) -> DataFrame:
-    """Event rows (schema ``EVENTS``) emitted before the required-field check."""
+def event_rows(parsed: DataFrame, details: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Event rows (schema ``EVENTS``) emitted before the required-field check.
+
+    ``details`` adds columns, each computed from an event's element in the file.
+    """
     el = _elements(parsed).filter(~F.col("a.lineup") & ~F.col("a.bad"))
     e = F.col("a.e")
     x, y, _ = J.location_xy(J.get(e, "$.location"))
@@ -151,6 +156,7 @@ def event_rows(parsed: DataFrame) -> DataFrame:
         F.col("ingestion_date"),
         x.alias("location_x"), y.alias("location_y"),
         F.col("path").alias("metadata_file_path"),
+        *[make(e).alias(name) for name, make in (details or {}).items()],
     )
 
 

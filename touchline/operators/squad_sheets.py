@@ -23,7 +23,7 @@ from touchline.session import apply_required_conf
 UNUSED_SUB = "Unused Sub"
 
 _ROW_TYPE = ("struct<qi:int,bad:boolean,position_id:bigint,position_name:string,"
-             "start_reason:string>")
+             "start_reason:string,since:string,until:string>")
 
 
 def _empty(type_ddl: str) -> Column:
@@ -37,12 +37,13 @@ def _position_rows(p: Column) -> Column:
         return F.struct((k + 1).alias("qi"), (~J.is_object(q)).alias("bad"),
                         J.as_strict_int(J.get(q, "$.position_id")).alias("position_id"),
                         J.as_text(J.get(q, "$.position")).alias("position_name"),
-                        J.as_text(J.get(q, "$.start_reason")).alias("start_reason"))
+                        J.as_text(J.get(q, "$.start_reason")).alias("start_reason"),
+                        J.as_text(J.get(q, "$.from")).alias("since"), J.as_text(J.get(q, "$.to")).alias("until"))
 
     unused = F.array(F.struct(F.lit(0).alias("qi"), F.lit(False).alias("bad"),
                               F.lit(None).cast("bigint").alias("position_id"),
                               F.lit(UNUSED_SUB).alias("position_name"),
-                              F.lit(None).cast("string").alias("start_reason")))
+                              *[F.lit(None).cast("string").alias(x) for x in ("start_reason", "since", "until")]))
     return F.when(F.size(positions) > 0, F.transform(positions, one)).otherwise(unused)
 
 
@@ -96,7 +97,7 @@ def parse_squad_sheets(sheets: DataFrame) -> DataFrame:
             t["formation"].alias("formation"), p["player_id"].alias("player_id"),
             p["player_name"].alias("player_name"), p["jersey_number"].alias("jersey_number"),
             r["position_id"].alias("position_id"), r["position_name"].alias("position_name"),
-            r["start_reason"].alias("start_reason")))))))
+            *[r[x].alias(x) for x in ("start_reason", "since", "until")]))))))
     zero = F.lit(0)
     team_stops = F.transform(F.filter(t_all, lambda t: t["bad"]), lambda t: _key(t["ti"], zero, zero))
     player_stops = F.flatten(F.transform(t_all, lambda t: F.transform(
@@ -123,6 +124,12 @@ def squad_rows(parsed: DataFrame, ingestion_date: Column) -> DataFrame:
         ingestion_date.cast("date").alias("ingestion_date"), "r.start_reason")
 
 
+def position_times(parsed: DataFrame) -> DataFrame:
+    """``match_id, player_id, since, until``: when each position was held, as clocks; none where unused."""
+    rows = parsed.select("match_id", F.explode(F.coalesce("rows", F.array())).alias("r"))
+    return rows.select("match_id", "r.player_id", "r.since", "r.until")
+
+
 def squad_dead_letters(parsed: DataFrame, run_time: Column | None = None) -> DataFrame:
     stamp = run_time if run_time is not None else F.current_timestamp()
     return parsed.filter(F.col("reason").isNotNull()).select(

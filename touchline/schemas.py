@@ -34,6 +34,14 @@ EVENTS = _schema(
     ("play_pattern", _S), ("ingestion_date", _D), ("location_x", _F), ("location_y", _F),
     ("metadata_file_path", _S))
 
+SHOTS = _schema(
+    ("match_id", _L), ("event_id", _S), ("index", _L), ("period", _L), ("minute", _L), ("second", _L),
+    ("team_id", _L), ("team_name", _S), ("player_id", _L), ("player_name", _S), ("possession", _L),
+    ("play_pattern", _S), ("location_x", _F), ("location_y", _F), ("outcome", _S), ("body_part", _S),
+    ("end_location_x", _F), ("end_location_y", _F), ("ingestion_date", _D), ("metadata_file_path", _S))
+
+MATCH_VERSIONS = T.StructType([*MATCHES.fields[:-1], T.StructField("valid_from", _D), T.StructField("valid_to", _D)])
+
 LINEUPS = _schema(
     ("match_id", _L), ("team_id", _L), ("team_name", _S), ("formation", _S), ("player_id", _L),
     ("player_name", _S), ("jersey_number", _L), ("position_id", _L), ("position_name", _S),
@@ -44,12 +52,20 @@ GOLD_TEAM_MATCH_STATS = _schema(
     ("goals", _L), ("shots", _L), ("passes", _L), ("pressures", _L), ("fouls", _L),
     ("possession_pct", _F))
 
+ALL_TEAM_MATCH_STATS = _schema(
+    ("match_id", _L), ("team_id", _L), ("team_name", _S), ("goals", _L), ("shots", _L), ("passes", _L),
+    ("pressures", _L), ("fouls", _L), ("events", _L), ("possession_pct", _F))
+
 GOLD_PLAYER_MATCH_STATS = _schema(
     ("match_id", _L), ("player_id", _L), ("player_name", _S), ("team_id", _L), ("team_name", _S),
     ("shots", _L), ("total_passes", _L), ("pressures", _L), ("fouls", _L),
     ("attacking_third_passes", _L), ("successful_dribbles", _L), ("formation", _S),
     ("position_name", _S), ("jersey_number", _L), ("match_appearance", _B))
 
+MANIFEST_STATUS = _schema(
+    ("competition_id", _L), ("season_id", _L), ("match_id", _L), ("status", _S), ("reason", _S),
+    ("events", _L), ("lineups", _L), ("run_date", _D))
+
 DEAD_LETTERS = _schema(("file_name", _S), ("reason", _S), ("error", _S),
                        ("timestamp", T.TimestampType()))
 
