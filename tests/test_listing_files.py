@@ -1,3 +1,6 @@
+import copy
+import json
+
 from pyspark.sql import functions as F
 
 from tests.fixtures import COMPETITIONS_PATH, GOLDEN_MATCH, MATCHES_PATH, landed
@@ -99,3 +102,14 @@ def test_load_matches_writes_rows_rejects_and_dead_letters(spark, tmp_path):
     assert store.read("matches").count() == 1
     assert store.read("rejected_rows").count() == 1
     assert [r.reason for r in store.read("dead_letters").collect()] == ["bad_json"]
+
+
+def test_reject_shows_the_values_that_came(spark, tmp_path):
+    from touchline.plans import loading
+    from touchline.sources.tables import TableStore
+    match = dict(copy.deepcopy(GOLDEN_MATCH[0]), match_date="TBD", home_score="two")
+    store = TableStore(spark, str(tmp_path))
+    loading.load_match_files(landed(spark, (MATCHES_PATH, [match])), store)
+    row = json.loads(store.read("rejected_rows").first().failed_row_data)
+    assert (row["match_date"], row["home_score"], row["away_score"], row["match_id"]) == ("TBD", "two", 0, 22912)
+    assert row["referee_name"] is None and row["ingestion_date"] == "2024-01-01"

@@ -26,6 +26,33 @@ def strict_parse(text: Column) -> Column:
     return F.when(alone, F.get(pair, 0))
 
 
+#: Beyond so many bytes, a document may not fit into one VARIANT value (128 MiB).
+LARGE = 64 << 20
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+def is_large(text: Column) -> Column:
+    return F.octet_length(text) > LARGE
+
+
+def large_array(text: Column) -> Column:
+    """Elements of a document that is one JSON array of any size; NULL otherwise.
+
+    Each element becomes a VARIANT of its own.  As in ``strict_parse``, a marker
+    must come out last, or the array was broken or went on after its end.
+    """
+    ended = F.rtrim(text, F.lit(" \t\r\n"))
+    body = F.concat(F.left(ended, F.length(ended) - 1), F.lit(f',"{_END}"]'))
+    items = F.when(ended.endswith("]"), F.from_json(body, "array<variant>", _STRICT))
+    whole = F.try_variant_get(F.element_at(items, -1), "$", "string") == _END
+    return F.when(whole, F.slice(items, 1, F.size(items) - 1))
+
+
+def array_items(text: Column) -> Column:
+    """Elements of a document that is a JSON array, whatever its size; NULL otherwise."""
+    return F.when(is_large(text), large_array(text)).otherwise(as_array(strict_parse(text)))
+
+
 def as_array(v: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL otherwise."""
     return F.try_variant_get(v, "$", "array<variant>")

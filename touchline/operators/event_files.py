@@ -102,18 +102,20 @@ def parse_event_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     parsed = files.select(
         path, *keep, match_id.alias("match_id"), date.alias("ingestion_date"),
         gate_ok.alias("_gate_ok"), utf8_ok.alias("_utf8_ok"),
-        F.when(gate_ok & utf8_ok, J.strict_parse(text)).alias("_root"))
+        F.when(gate_ok & utf8_ok & ~J.is_large(text), J.strict_parse(text)).alias("_root"),
+        F.when(gate_ok & utf8_ok & J.is_large(text), J.large_array(text)).alias("_large"))
     root = F.col("_root")
-    arr = J.as_array(root)
+    arr = F.coalesce("_large", J.as_array(root))
     items = F.when(arr.isNotNull(), arr).when(J.is_empty_object(root), _empty_variants())
     first_bad = F.array_position(F.transform(F.col("_annotated"), lambda a: a["bad"]), True)
 
     staged = parsed.select(
-        "path", *keep, "match_id", "ingestion_date", "_gate_ok", "_utf8_ok", "_root",
+        "path", *keep, "match_id", "ingestion_date", "_gate_ok", "_utf8_ok",
+        (root.isNotNull() | F.col("_large").isNotNull()).alias("_parsed"),
         F.transform(items, _annotate).alias("_annotated"))
     reason = (F.when(~F.col("_gate_ok"), F.lit(BAD_PATH))
               .when(~F.col("_utf8_ok"), F.lit(BAD_UTF8))
-              .when(root.isNull(), F.lit(BAD_JSON))
+              .when(~F.col("_parsed"), F.lit(BAD_JSON))
               .when(F.col("_annotated").isNull(), F.lit(NOT_ARRAY))
               .when(first_bad > 0, F.lit(BAD_ELEMENT)))
     kept = F.when(first_bad > 0, F.slice(F.col("_annotated"), 1, first_bad)).otherwise(F.col("_annotated"))

@@ -33,18 +33,21 @@ def parse_array_files(files: DataFrame, element_ok: Callable[[Column], Column])
     content = F.col("content")
     is_binary = dict(files.dtypes)["content"] == "binary"
     utf8_ok = F.is_valid_utf8(content) if is_binary else F.lit(True)
+    text = content.cast("string")
     staged = files.select(
         "path", P.snapshot_date_or_epoch(F.col("path")).alias("date_text"),
         utf8_ok.alias("_utf8_ok"),
-        F.when(utf8_ok, J.strict_parse(content.cast("string"))).alias("_root"))
+        F.when(utf8_ok & ~J.is_large(text), J.strict_parse(text)).alias("_root"),
+        F.when(utf8_ok & J.is_large(text), J.large_array(text)).alias("_large"))
     root = F.col("_root")
-    arr = J.as_array(root)
+    arr = F.coalesce("_large", J.as_array(root))
     items = F.when(arr.isNotNull(), arr).when(J.is_empty_object(root), F.array().cast("array<variant>"))
-    with_items = staged.select("path", "date_text", "_utf8_ok", "_root", items.alias("_items"))
+    with_items = staged.select("path", "date_text", "_utf8_ok", items.alias("_items"),
+                               (root.isNotNull() | F.col("_large").isNotNull()).alias("_parsed"))
     items = F.col("_items")
     first_bad = F.array_position(F.transform(items, lambda e: ~element_ok(e)), True)
     reason = (F.when(~F.col("_utf8_ok"), F.lit(BAD_UTF8))
-              .when(root.isNull(), F.lit(BAD_JSON))
+              .when(~F.col("_parsed"), F.lit(BAD_JSON))
               .when(items.isNull(), F.lit(NOT_ARRAY))
               .when(first_bad > 0, F.lit(BAD_ELEMENT)))
     kept = F.when(first_bad > 0, F.slice(items, 1, first_bad - 1)).otherwise(items)
@@ -124,28 +127,29 @@ def parse_match_files(files: DataFrame) -> DataFrame:
 
 
 def match_rows(parsed: DataFrame) -> DataFrame:
-    """Rows of the matches schema plus ``invalid_fields``.
+    """Rows of the matches schema plus ``invalid_fields`` and ``given``.
 
     ``invalid_fields`` lists the values present that do not convert without
     loss (a non-date ``match_date``, a ``kick_off`` that is not
     ``HH:mm:ss[.fraction]``, non-integer ids or scores); such rows belong in
-    the rejected-rows table.
+    the rejected-rows table.  ``given`` maps their names to the text that came.
     """
     e = F.col("e")
+    bad_value = lambda bad, name, raw: F.when(bad, F.struct(F.lit(name).alias("name"), raw.alias("value")))
     cols: dict[str, Column] = {}
     invalid: list[Column] = []
     for name, path in MATCH_INT_FIELDS.items():
         value, ok = J.as_lossless_int(J.get(e, path))
         cols[name] = value
-        invalid.append(F.when(~ok, F.lit(name)))
+        invalid.append(bad_value(~ok, name, J.as_text(J.get(e, path))))
     for name, path in MATCH_TEXT_FIELDS.items():
         cols[name] = J.as_text(J.get(e, path))
     date_raw = J.as_text(J.get(e, "$.match_date"))
     date_val = F.when(date_raw.rlike(DATE_TEXT), date_raw.try_cast("date"))
-    invalid.append(F.when(date_raw.isNotNull() & date_val.isNull(), F.lit("match_date")))
+    invalid.append(bad_value(date_raw.isNotNull() & date_val.isNull(), "match_date", date_raw))
     kick_raw = J.as_text(J.get(e, "$.kick_off"))
     kick_ok = kick_raw.rlike(CLOCK_TEXT)
-    invalid.append(F.when(kick_raw.isNotNull() & ~kick_ok, F.lit("kick_off")))
+    invalid.append(bad_value(kick_raw.isNotNull() & ~kick_ok, "kick_off", kick_raw))
     cols["match_date"] = date_val
     cols["kick_off"] = F.when(kick_ok, kick_raw)
     cols["ingestion_date"] = F.col("date_text").try_cast("date")
@@ -153,6 +157,7 @@ def match_rows(parsed: DataFrame) -> DataFrame:
              "competition_country", "season_id", "season_name", "home_team_id", "home_team_name",
              "away_team_id", "away_team_name", "home_score", "away_score", "match_status",
              "match_week", "stadium_name", "referee_name", "ingestion_date"]
-    return _explode(parsed).select(
+    rows = _explode(parsed).select(
         *[cols[c].alias(c) for c in order],
-        F.filter(F.array(*invalid), lambda x: x.isNotNull()).alias("invalid_fields"))
+        F.filter(F.array(*invalid), lambda x: x.isNotNull()).alias("_invalid"))
+    return rows.select(*order, F.col("_invalid.name").alias("invalid_fields"), F.map_from_entries("_invalid").alias("given"))

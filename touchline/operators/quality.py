@@ -16,6 +16,9 @@ from touchline import schemas
 from touchline.functions import jsonvalues as J
 
 
+GIVEN = "given"
+
+
 def breaks_schema(table: str, extra_bad: Column | None = None) -> Column:
     """True when a required field of ``table`` is NULL (or ``extra_bad`` holds)."""
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in schemas.REQUIRED[table]])
@@ -23,17 +26,26 @@ def breaks_schema(table: str, extra_bad: Column | None = None) -> Column:
 
 
 def split_rejects(rows: DataFrame, table: str, bad: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) rows of ``table``; both keep the table's columns."""
+    """(accepted, rejected) rows of ``table``; both keep the table's columns.
+
+    Rejected rows also keep ``given``, if there, the text of values that didn't convert.
+    """
     cols = schemas.columns(schemas.SILVER[table])
     flag = breaks_schema(table, bad)
-    return rows.filter(~flag).select(*cols), rows.filter(flag).select(*cols)
+    return rows.filter(~flag).select(*cols), rows.filter(flag).select(*cols, *(x for x in rows.columns if x == GIVEN))
 
 
 def rejected_rows(rejected: DataFrame, table: str) -> DataFrame:
-    """Rejected rows as JSON text (every column, nulls written) with their table."""
-    cols = schemas.columns(schemas.SILVER[table])
+    """Rejected rows as JSON text (every column, nulls written) with their table.
+
+    A value that didn't convert appears as the text that came.
+    """
+    cols = [F.col(c) for c in schemas.columns(schemas.SILVER[table])]
+    if GIVEN in rejected.columns:
+        plain = lambda f: F.col(f.name).cast("string" if f.dataType.typeName() == "date" else f.dataType)
+        cols = [F.coalesce(F.col(GIVEN)[f.name].cast("variant"), plain(f).cast("variant")).alias(f.name) for f in schemas.SILVER[table].fields]
     return rejected.select(
-        J.to_json_keep_nulls(F.struct(*[F.col(c) for c in cols])).alias("failed_row_data"),
+        J.to_json_keep_nulls(F.struct(*cols)).alias("failed_row_data"),
         F.lit(table).alias("destination_table"))
 
 

@@ -29,7 +29,7 @@ def shots_from_files(landed: DataFrame) -> DataFrame:
     files = landed.filter(F.col("path").contains("/events/"))
     is_binary = dict(files.dtypes)["content"] == "binary"
     ok = F.is_valid_utf8("content") if is_binary else F.lit(True)
-    arr = J.as_array(F.when(ok, J.strict_parse(F.col("content").cast("string"))))
+    arr = F.when(ok, J.array_items(F.col("content").cast("string")))
     el = files.select("path", F.explode(arr).alias("e"))
     e = F.col("e")
     loc = J.as_array(J.get(e, "$.location"))
@@ -101,7 +101,7 @@ def team_shots_from_files(landed: DataFrame) -> DataFrame:
     files = landed.filter(F.col("path").contains("/events/"))
     is_binary = dict(files.dtypes)["content"] == "binary"
     ok = F.is_valid_utf8("content") if is_binary else F.lit(True)
-    arr = J.as_array(F.when(ok, J.strict_parse(F.col("content").cast("string"))))
+    arr = F.when(ok, J.array_items(F.col("content").cast("string")))
     el = files.select(P.path_id(F.col("path"), "competition_id").alias("competition_id"),
                       P.path_id(F.col("path"), "season_id").alias("season_id"),
                       F.explode(arr).alias("e"))
