@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.repeats import keyed, with_keys
-from touchline.llm.tables import table, written
+from touchline.llm.tables import discard, table, written
 from touchline.llm.windows import mixed, names, word_symbols
 
 TOKENS = 64
+#: Rows with whole sets that Python gets at once, and partners of one set that a task compares.
+BATCH, PARTNERS = 500, 2000
 RECALL, LEAST_TREES, MOST_TREES = 0.999, 4, 64
 FACTORS = np.random.default_rng(23).integers(1, 2**63, TOKENS, dtype=np.uint64) | np.uint64(1)
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -145,7 +147,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
 
     heads = met.where("key = first").select("node", F.col("sketch").alias("head"))
     pairs = met.where("key <> first").join(heads, "node").where(close("sketch", "head"))
-    sure = written(confirmed(pairs.select(F.col("first").alias("a"), F.col("key").alias("b")), keys, full, size, percent), "confirmed")
+    sure = confirmed(pairs.select(F.col("first").alias("a"), F.col("key").alias("b")), keys, full, size, percent)
     known = components(sure)
 
     met = met.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -167,35 +169,51 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
 
 
 def confirmed(pairs: DataFrame, keys: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets are similar enough."""
+    """Those of the pairs ``a, b`` whose full sets are similar enough, written.
+
+    A task meets the set of ``a`` once and then those of its partners, one after
+    another.  Very many partners are shared out among tasks.
+    """
     pairs = written(pairs.distinct(), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("key")
     chosen = rows.join(wanted, "key").groupBy("key").agg(F.min(F.struct("doc", "part")).alias("row")).select("key", "row.*")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, BATCH):
+                some = batch.slice(at, BATCH)
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array([shingles(x.as_py(), size).tobytes() for x in some.column(1)], pa.binary())],
                                                  ["key", "found"])
 
     sets = keys.join(chosen, ["doc", "part"]).select("key", "body").mapInArrow(build, "key long, found binary").dropDuplicates(["key"])
-    sets = written(sets, "compared")
+    sets = written(sets, "compared", BATCH)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = np.zeros(0, np.uint64)
         for batch in batches:
             good = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+            for other, found in zip(batch.column(1), batch.column(2), strict=True):
+                found = np.frombuffer(found.as_py(), np.uint64)
+                if not other.is_valid:
+                    one = found
+                    good.append(False)
+                    continue
                 common = 0
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = np.sort(np.concatenate((x, y)), kind="stable")
+                if 100 * min(len(one), len(found)) >= percent * max(len(one), len(found)):
+                    both = np.sort(np.concatenate((one, found)), kind="stable")
                     common = int((both[1:] == both[:-1]).sum())
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
+                good.append(100 * common >= percent * (len(one) + len(found) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    shares = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("shares"))
+    first = shares.join(sets.toDF("a", "found"), "a").select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
+                                                             F.lit(None).cast("long").alias("b"), "found")
+    dealt = pairs.join(shares, "a").select("a", F.pmod(F.xxhash64("b"), "shares").alias("share"), "b")
+    both = first.unionByName(dealt.join(sets.toDF("b", "found"), "b").select("a", "share", "b", "found"))
+    both = both.repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("b")).select("a", "b", "found")
+    links = written(both.mapInArrow(compare, "a long, b long"), "confirmed", BATCH)
+    discard(pairs, sets)
+    return links
 
 
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
