@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from touchline.llm.tables import table
 
 CUT = re.compile(r" (?=\S)")
+NO_CUT = re.compile(r" (?!\S)")
+#: A code point that no text should hold; where every space begins a word, it marks the cuts.
+SEAM = "\ufdd0"
 KEPT_WORDS = 1_500_000
 _encoders: dict[str, Encoder] = {}
 
@@ -65,10 +69,13 @@ class Encoder:
             self.known.clear()
         parts = []
         for text in texts:
-            first, *rest = CUT.split(text)
-            parts.append([first, *[" " + x for x in rest]])
+            if NO_CUT.search(text) or SEAM in text:
+                first, *rest = CUT.split(text)
+                parts.append([first, *[" " + x for x in rest]])
+            else:
+                parts.append(text.replace(" ", SEAM + " ").split(SEAM))
         known = self.known
-        self._learn(list({y for x in parts for y in x if y not in known}))
+        self._learn([x for x in set(chain.from_iterable(parts)) if x not in known])
         return [b"".join([known[y] for y in x]) for x in parts]
 
 
@@ -108,10 +115,12 @@ def long_count(tokens: Encoder, text: str, chunk: int, overlap: int) -> int:
     Two chunks are spliced where both start a word.  What follows a word's start
     doesn't depend on what stands before it, so from there on both agree with the
     whole text.  A chunk's first word, which may lack its space, and its last
-    one, which may be cut, don't count.  Without a common start the overlap
+    one, which may be cut, don't count, nor do starts so near its end that a special
+    string may be cut there.  Without a common start the overlap
     doubles, and in the end both chunks are encoded as one.
     """
     total, start, end, skipped = 0, 0, min(chunk, len(text)), 0
+    margin = max(map(len, tokens.added), default=0)
     here = tokens.encode(text[:end])
     while end < len(text):
         reach, common = overlap, None
@@ -122,7 +131,7 @@ def long_count(tokens: Encoder, text: str, chunk: int, overlap: int) -> int:
             stop = min(begin + max(chunk, 2 * reach), len(text))
             after = tokens.encode(text[begin:stop])
             theirs = _word_starts(after, begin)
-            shared = [x for x in theirs if x in mine and x != last and mine[x] >= skipped]
+            shared = [x for x in theirs if x in mine and x != last and x <= end - margin and mine[x] >= skipped]
             common = min(shared, default=None)
             reach *= 2
         if common is None:
