@@ -9,18 +9,27 @@ long text counts.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.tables import table
-from touchline.llm.windows import run_sums, word_edges, word_symbols
+from touchline.llm.windows import run_sums, run_symbols, word_edges
 
 GAPS = np.array([x < 128 and not chr(x).isalpha() for x in range(256)])
 WINDOW, STRIDE, TOGETHER = 48, 36, 512
 UNITS, WORDS, LETTERS = 8, 8, 4
-LABELLED = 10_000
+#: Labelled texts to learn from, and the most bytes of one: together, what the driver holds at most.
+LABELLED, LONGEST_LABELLED = 10_000, 1 << 15
+#: White space, punctuation and signs beyond ASCII.
+SEPARATORS = re.compile(r"[^\w\x00-\x7f]")
+#: Runs of more bytes are cut into pieces, and known words of at least so many bytes are sought inside.
+LONG_RUN, PIECE, SOUGHT = 64, 32, range(4, 25)
+SLICE = 1 << 20
 #: Four small whole numbers for each byte, packed so that one sum adds them all.
 LETTER_VECTORS = np.random.default_rng(7).integers(0, 256, (256, LETTERS)).astype(np.uint16).view(np.uint64)[:, 0]
 
@@ -33,6 +42,69 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
+def plain_slices(text: str) -> Iterator[np.ndarray]:
+    """Bytes of a text in lower case with ASCII separators, in slices of bounded size cut at spaces."""
+    at = 0
+    while at < len(text):
+        end = at + SLICE
+        if end < len(text):
+            end = max(text.rfind(" ", at, end), at) or end
+            end = at + SLICE if end == at else end
+        yield np.frombuffer(SEPARATORS.sub(" ", text[at:end].lower()).encode("utf-8", "replace"), np.uint8)
+        at = end
+
+
+def words_of(raw: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word.
+
+    A long unbroken run, as in scripts without spaces, gives pieces of bounded
+    length, and where ``known`` is given, the known words inside it as well.
+    """
+    starts, ends = word_edges(raw, GAPS)
+    long = ends - starts > LONG_RUN
+    if not long.any():
+        return run_symbols(raw, starts, ends), starts, ends
+    begins, stops = [starts[~long]], [ends[~long]]
+    for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
+        at = np.arange(start, end, PIECE)
+        begins.append(at)
+        stops.append(np.minimum(at + PIECE, end))
+        for length in SOUGHT if known is not None else ():
+            at = np.arange(start, end - length + 1)
+            at = at[np.isin(run_symbols(raw[start:end], at - start, at - start + length), known)]
+            begins.append(at)
+            stops.append(at + length)
+    starts, ends = np.concatenate(begins), np.concatenate(stops)
+    order = np.lexsort((ends, starts))
+    starts, ends = starts[order], ends[order]
+    return run_symbols(raw, starts, ends), starts, ends
+
+
+class Texts:
+    """Words of many texts in flat arrays, and the overlapping windows that they make."""
+
+    def __init__(self, network: Network, texts: list[str]):
+        found = [network.features(x) for x in texts]
+        lengths = np.array([len(x[0]) for x in found])
+        count = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
+        self.owner = np.repeat(np.arange(len(texts)), count)
+        first = (np.arange(len(self.owner)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
+        self.left = lengths[self.owner] - first
+        self.start = first + (np.cumsum(lengths) - lengths)[self.owner]
+        self.words = np.concatenate([*[x[0] for x in found], np.zeros(1, np.int32)])
+        self.letters = np.vstack([*[x[1] for x in found], np.zeros((1, LETTERS), np.float32)])
+
+    def windows(self, some: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words, letters and filled places of some windows; only these are built."""
+        place = np.arange(WINDOW)[:, None]
+        filled = place < self.left[some]
+        at = np.where(filled, place + self.start[some], len(self.words) - 1)
+        return self.words[at], self.letters[at], filled
+
+    def logits(self, network: Network) -> np.ndarray:
+        return np.concatenate([network.forward(*self.windows(slice(i, i + TOGETHER))) for i in range(0, len(self.owner), TOGETHER)])
+
+
 class Network:
     """Weights as one dictionary of arrays; index 0 of ``word`` stands for unknown words."""
 
@@ -49,18 +121,17 @@ class Network:
         self.weights["word"][1:, 0] = lean
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Number and mean letter vector of each word of a text; words of over 256 bytes have no letters."""
-        body = text.lower().encode("utf-8", "replace")
-        found = word_symbols(body, GAPS)
-        if not len(found):
-            return np.zeros(0, np.int32), np.zeros((0, LETTERS), np.float32)
-        spot = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
-        raw = np.frombuffer(body, np.uint8)
-        starts, ends = word_edges(raw, GAPS)
-        lengths = (ends - starts)[:, None]
-        sums = np.ascontiguousarray(run_sums(LETTER_VECTORS[raw], starts, ends)).view(np.uint16).reshape(-1, LETTERS)
-        letters = np.where(lengths > 256, 0, sums / lengths.astype(np.float32) / 64 - 2)
-        return np.where(self.known[spot] == found, spot + 1, 0).astype(np.int32), letters.astype(np.float32)
+        """Number and mean letter vector of each word of a text."""
+        numbers, letters = [np.zeros(0, np.int32)], [np.zeros((0, LETTERS), np.float32)]
+        for raw in plain_slices(text):
+            found, starts, ends = words_of(raw, self.known)
+            if not len(found):
+                continue
+            spot = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
+            sums = np.ascontiguousarray(run_sums(LETTER_VECTORS[raw], starts, ends)).view(np.uint16).reshape(-1, LETTERS)
+            numbers.append(np.where(self.known[spot] == found, spot + 1, 0).astype(np.int32))
+            letters.append(sums / (ends - starts)[:, None].astype(np.float32) / 64 - 2)
+        return np.concatenate(numbers), np.vstack(letters).astype(np.float32)
 
     def forward(self, words: np.ndarray, letters: np.ndarray, filled: np.ndarray, keep: bool = False):
         """Logits of windows: ``words`` (steps, n), ``letters`` (steps, n, LETTERS), ``filled`` (steps, n)."""
@@ -124,20 +195,6 @@ class Network:
         np.add.at(grads["word"], words.ravel(), d_given[..., :WORDS].reshape(-1, WORDS))
         return grads
 
-    def windows(self, texts: list[str]) -> tuple[np.ndarray, ...]:
-        """All overlapping windows of the texts: owner, words, letters and which places are filled."""
-        found = [self.features(x) for x in texts]
-        lengths = np.array([len(x[0]) for x in found])
-        count = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
-        owner = np.repeat(np.arange(len(texts)), count)
-        first = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
-        place = first + np.arange(WINDOW)[:, None]
-        filled = place < lengths[owner]
-        at = np.where(filled, place + (np.cumsum(lengths) - lengths)[owner], lengths.sum())
-        words = np.append(np.concatenate([x[0] for x in found]), np.int32(0))
-        letters = np.vstack([*[x[1] for x in found], np.zeros((1, LETTERS), np.float32)])
-        return owner, words[at], letters[at], filled
-
     def scores(self, texts: list[str]) -> np.ndarray:
         """The highest window score of each text; an empty text is one empty window."""
         out = np.zeros(len(texts))
@@ -145,10 +202,8 @@ class Network:
         for i, text in enumerate([*texts, None]):
             if i == len(texts) or held > 300_000:
                 if i > start:
-                    owner, words, letters, filled = self.windows(texts[start:i])
-                    logits = np.concatenate([self.forward(words[:, j:j + TOGETHER], letters[:, j:j + TOGETHER], filled[:, j:j + TOGETHER])
-                                             for j in range(0, len(owner), TOGETHER)])
-                    np.maximum.at(out, owner + start, sigmoid(logits.astype(np.float64)))
+                    some = Texts(self, texts[start:i])
+                    np.maximum.at(out, some.owner + start, sigmoid(some.logits(self).astype(np.float64)))
                 start, held = i, 0
             held += len(text or "")
         return out
@@ -156,7 +211,7 @@ class Network:
 
 def vocabulary(texts: list[str], labels: np.ndarray, most: int = 8192) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of words that at least three texts share, and how each leans to label 1."""
-    sets = [np.unique(word_symbols(x.lower().encode("utf-8", "replace"), GAPS)) for x in texts]
+    sets = [np.unique(np.concatenate([np.zeros(0, np.uint64), *[words_of(y)[0] for y in plain_slices(x)]])) for x in texts]
     words, which = np.unique(np.concatenate([*sets, np.zeros(1, np.uint64)]), return_inverse=True)
     label = np.append(np.repeat(labels, [len(x) for x in sets]), 0)
     toxic = np.bincount(which, label, len(words))
@@ -179,10 +234,10 @@ def train(texts: list[str], labels: list[int], rounds: int = 3, seed: int = 3) -
     network, random = Network(known, lean / 2, seed), np.random.default_rng(seed)
     if not len(texts):
         return network
-    owner, words, letters, filled = network.windows(texts)
-    weights = network.weights
+    corpus = Texts(network, texts)
+    owner, weights = corpus.owner, network.weights
     steps = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
-    score, t = weights["word"][words, 0].sum(0), 0
+    score, t = np.concatenate([weights["word"][corpus.windows(slice(i, i + TOGETHER))[0], 0].sum(0) for i in range(0, len(owner), TOGETHER)]), 0
     for _ in range(rounds):
         order = np.lexsort((-score, owner))
         top = order[np.concatenate(([True], owner[order][1:] != owner[order][:-1]))]
@@ -191,26 +246,27 @@ def train(texts: list[str], labels: list[int], rounds: int = 3, seed: int = 3) -
         for _ in range(2):
             for batch in np.array_split(random.permutation(chosen), max(1, len(chosen) // 64)):
                 wanted = labels[owner[batch]]
-                grads = network.gradients(words[:, batch], letters[:, batch], filled[:, batch], wanted, 1 + wanted)
+                grads = network.gradients(*corpus.windows(batch), wanted, 1 + wanted)
                 t += 1
                 for name, grad in grads.items():
                     mean, square = steps[name]
                     mean += 0.1 * (grad - mean)
                     square += 0.01 * (grad**2 - square)
                     weights[name] -= 0.01 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-6)
-        score = np.concatenate([network.forward(words[:, j:j + TOGETHER], letters[:, j:j + TOGETHER], filled[:, j:j + TOGETHER])
-                                for j in range(0, len(owner), TOGETHER)])
+        score = corpus.logits(network)
     return network
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> tuple[list[str], list[int]]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = LABELLED, longest: int = LONGEST_LABELLED) -> tuple[list[str], list[int]]:
     """At most ``most`` labelled texts to learn from, chosen by a hash of the id.
 
+    Of these, texts of more than ``longest`` bytes are left out, so the sample's size is bounded.
+
     Every fifth id, by ``held_out``, is left for measuring accuracy.
     """
     labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select("doc_id", "text").join(labels, "doc_id").where("text IS NOT NULL").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    rows = docs.select("doc_id", "text").join(labels, "doc_id").where(F.octet_length("text") <= longest).dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     return [x["text"] for x in rows], [x["toxic"] for x in rows]
 
 

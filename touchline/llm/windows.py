@@ -76,20 +76,31 @@ def run_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return total[ends] - total[starts]
 
 
-def word_symbols(text: bytes, gaps: np.ndarray = SPACE) -> np.ndarray:
-    """One hash for each word; words are split at bytes in ``gaps``, by default ASCII white space."""
-    raw = np.frombuffer(text, np.uint8)
-    if len(raw) > CHUNK:
-        spaces = np.flatnonzero(gaps[raw[CHUNK // 2:]])
-        if len(spaces):
-            cut = CHUNK // 2 + int(spaces[max(0, np.searchsorted(spaces, CHUNK // 2) - 1)])
-            if 0 < cut < len(raw) - 1:
-                return np.concatenate((word_symbols(text[:cut], gaps), word_symbols(text[cut + 1:], gaps)))
-    starts, ends = word_edges(raw, gaps)
+def run_symbols(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end; equal bytes give equal hashes anywhere."""
     powers, inverse = _powers(len(raw))
     return mixed(run_sums(BYTE_NAMES[raw] * powers[:len(raw)], starts, ends) * inverse[starts])
 
 
+def word_symbols(text: bytes, gaps: np.ndarray = SPACE) -> np.ndarray:
+    """One hash for each word; words are split at bytes in ``gaps``, by default ASCII white space."""
+    parts, at = [], 0
+    while at < len(text) or not parts:
+        end = min(at + CHUNK, len(text))
+        raw = np.frombuffer(text, np.uint8, end - at, at)
+        if end < len(text):
+            # Cut at the last gap; a single word that is longer than a chunk stays whole.
+            spaces = np.flatnonzero(gaps[raw])
+            while not len(spaces) and end < len(text):
+                end = min(end + CHUNK, len(text))
+                spaces = np.flatnonzero(gaps[np.frombuffer(text, np.uint8, end - at, at)])
+            end = at + int(spaces[-1]) + 1 if len(spaces) else len(text)
+            raw = np.frombuffer(text, np.uint8, end - at, at)
+        parts.append(run_symbols(raw, *word_edges(raw, gaps)))
+        at = end
+    return np.concatenate(parts)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     size = 1
     while size * 2 <= width:
