@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.llm import windows
 from touchline.llm.byte_repeats import remove_repeated_bytes
 from touchline.llm.near_copies import TOKENS, leaves, near_copies, trees_for, without_near_copies
 from touchline.llm.packing import packed, token_pieces
@@ -163,7 +164,7 @@ def test_shards_only_give_to_a_new_one(docs):
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR isn't set")
 class TestTokenizers:
-    ODD = ["", " a", "a  b   c\n\n d <|endoftext|> x<|endoftext|>y", "   ", "x" * 300, "don't   we'll 's", "\x1c b !\x1c", "é́ ́a ß"]
+    ODD = ["", " a", "a  b   c\n\n d <|endoftext|> x<|endoftext|>y", "   ", "x" * 300, "don't   we'll 's", "\x1c b !\x1c", "é́ ́a ß", "a \ufdd0 b", "a b ", "a \n b c"]
 
     @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
     def test_ids_by_word_equal_ids_of_the_whole(self, name):
@@ -179,6 +180,14 @@ class TestTokenizers:
         got = docs.select("text", token_count(F.col("text"), f"{TOKENIZERS}/byte_bpe_50k.json", 50, 8).alias("n")).collect()
         assert all(r.n == len(tokens.encode(r.text or "").ids) for r in got)
 
+    def test_chunks_may_end_inside_a_special_string(self):
+        tokens = Encoder(f"{TOKENIZERS}/byte_bpe_50k.json")
+        for gap in ("\n" * 3, "\n" * 60, "  ", ""):
+            text = "one two three" + gap + "<|endoftext|> four" + gap + "<|endoftext|>" + " five six" * 9
+            whole = len(tokens.encode(text).ids)
+            for chunk in range(14, 14 + len(gap) + 16):
+                assert long_count(tokens, text, chunk, 4) == whole, (gap, chunk)
+
     def test_packed_pieces_give_back_the_ids(self, docs):
         path = f"{TOKENIZERS}/word_bpe_49k.json"
         rows = packed(token_pieces(docs, path, 16), 16, 10).collect()
@@ -227,8 +236,20 @@ def test_network_learns_words_of_one_kind():
     right = (network.scores(texts[300:]) >= 0.5) == np.array(labels[300:])
     assert right.mean() > 0.95
     assert 0 <= network.scores([""])[0] < 0.5
+    # The bad word counts between other spaces than ASCII's and inside an unbroken run.
+    clean = "bak cen dil " * 12
+    for text in (clean.replace(" ", "\u00a0") + "grumpf\u3000" + clean, "\u65e5\u672c" * 30 + "grumpf" + "\u8a9e" * 60, "q" * 200 + "grumpf" + "q" * 99):
+        assert network.scores([text])[0] >= 0.5 > network.scores([text.replace("grumpf", "bakcen")])[0]
 
 
 def test_hash_names_match_digests():
     body = b" ".join(hashlib.sha256(bytes([i % 7])).hexdigest()[:4].encode() for i in range(50))
     assert len(set(word_symbols(body).tolist())) == 7
+
+
+def test_words_of_long_texts_are_never_cut(monkeypatch):
+    draw = random.Random(3)
+    texts = [b"".join(bytes([draw.choice(b"ab ")]) for _ in range(300)), b"x" * 90, b" " * 40 + b"y", b"", b"a" * 16 + b" b"]
+    want = [word_symbols(x).tolist() for x in texts]
+    monkeypatch.setattr(windows, "CHUNK", 16)
+    assert [word_symbols(x).tolist() for x in texts] == want

@@ -79,7 +79,10 @@ def _coded(texts: list[bytes]) -> Iterator[tuple[np.ndarray, int, list[bytes], n
 
 
 def _read(docs: DataFrame, lang_column: str, text_column: str) -> DataFrame:
-    """Rows of two kinds for each dictionary: coded text, and words with their counts."""
+    """Rows of two kinds for each dictionary: coded text, and words with their counts.
+
+    Of all codes the lowest bytes come first, then the next ones, since that compresses well.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +90,7 @@ def _read(docs: DataFrame, lang_column: str, text_column: str) -> DataFrame:
                 book = uuid.uuid4().int >> 65
                 for codes, old, words, total in _coded(texts):
                     if len(codes):
-                        yield batch(lang, book, [codes.tobytes()], old, [None], [None], [None])
+                        yield batch(lang, book, [codes.view(np.uint8).reshape(-1, 4).T.tobytes()], old, [None], [None], [None])
                     for at in range(1, len(words), 10_000):
                         some = words[at:at + 10_000]
                         yield batch(lang, book, [None] * len(some), 0, some, range(at, at + len(some)), total[at:at + len(some)])
@@ -157,7 +160,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, lang_column: str = "lang", t
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for codes, old, pairs in zip(*batch.columns, strict=True):
-                codes = np.frombuffer(codes.as_py(), np.int32)
+                codes = np.ascontiguousarray(np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1).T).view(np.int32)[:, 0]
                 code, number = (x.to_numpy() for x in pairs.values.flatten())
                 of = np.zeros(max(int(code.max()), int(codes.max(initial=0))) + 1, np.uint64)
                 of[code] = number.astype(np.uint64)
