@@ -14,7 +14,7 @@ from touchline.llm.byte_repeats import remove_repeated_bytes
 from touchline.llm.near_copies import TOKENS, leaves, near_copies, trees_for, without_near_copies
 from touchline.llm.packing import packed, token_pieces
 from touchline.llm.repeats import repeated_spans
-from touchline.llm.segmentations import Lattice, decoded, segmentations
+from touchline.llm.segmentations import Lattice, decoded, processor, sampled_segmentations, segmentations, units
 from touchline.llm.shards import sharded
 from touchline.llm.tokens import Encoder, long_count, token_count
 from touchline.llm.toxicity import Network, toxicity, train
@@ -207,6 +207,50 @@ class TestTokenizers:
         assert all(r.again == (r.text or "") for r in rows)
         assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
 
+    def test_all_segmentations_of_a_short_word(self):
+        """With room for all of them, each way to cut the word comes once, with its share of all weights."""
+        path = f"{TOKENIZERS}/piece_bpe_32k.model"
+        model, text = processor(path), "the é\n"
+        pieces = {model.id_to_piece(i): i for i in range(259, len(model))}
+
+        def ways(rest: str):
+            if not rest:
+                yield (), 0.0
+            for end in range(1, len(rest) + 1):
+                if rest[:end] in pieces:
+                    ids, log = (pieces[rest[:end]],), -np.log(2 - model.get_score(pieces[rest[:end]]))
+                elif end == 1:
+                    ids, log = tuple(model.piece_to_id(f"<0x{x:02X}>") for x in rest[0].encode()), -20.0
+                else:
+                    continue
+                yield from ((ids + more, log + x) for more, x in ways(rest[end:]))
+
+        want = {}
+        for word in units(text):
+            found = dict(ways(word))
+            total = np.logaddexp.reduce(list(found.values()))
+            want = {(*a, *b): x + y - total for a, x in (want or {(): 0.0}).items() for b, y in found.items()}
+        found = Lattice(path, 1.0).samples(text, 10_000, np.random.default_rng(1))
+        assert len(found) == len(want) and all(inclusion == 1 for *_, inclusion in found)
+        for ids, log, _ in found:
+            assert abs(want.pop(tuple(ids.tolist())) - log) < 1e-6
+
+    def test_long_unbroken_and_unknown_text(self):
+        path = f"{TOKENIZERS}/piece_bpe_32k.model"
+        pieces = Lattice(path, 1.0)
+        for text in ("x" * 70_000, "漢字😀" * 300, "   ", " " * 50 + "a", "a\n\n\tb ", "▁"):
+            for ids, *_ in pieces.samples(text, 2, np.random.default_rng(3)):
+                assert processor(path).decode(ids.tolist()) == text.replace("▁", " ")
+
+    def test_sampled_segmentations_decode_to_their_documents(self, spark, docs, tmp_path):
+        rows = docs.dropDuplicates(["doc_id"])
+        rows.write.parquet(f"{tmp_path}/documents.parquet")
+        found = sampled_segmentations(spark, str(tmp_path)).join(rows, "doc_id").collect()
+        assert {r.doc_id for r in found} == {r.doc_id for r in rows.where("doc_id is not null").collect()}
+        assert all(r.decoded_crc32 == zlib.crc32((r.text or "").encode()) for r in found)
+        rows.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+        assert sampled_segmentations(spark, f"{tmp_path}/none").count() == 0
+
     def test_segmentations_come_up_as_often_as_they_should(self):
         pieces, random_ = Lattice(f"{TOKENIZERS}/piece_bpe_32k.model", 0.2), np.random.default_rng(2)
         first: dict = {}

@@ -13,9 +13,9 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from bisect import bisect
-from collections.abc import Iterator
-from itertools import accumulate
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,10 +27,25 @@ from touchline.llm.tables import table
 from touchline.llm.tokens import tokenizer_file
 
 SPACE = "▁"
-UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_WORDS = 200_000
+#: A word with its spaces.  Longer runs are cut, which bounds the steps that a lattice takes.
+UNITS = re.compile(f"{SPACE}{{0,16}}[^{SPACE}]{{1,64}}|{SPACE}{{1,16}}")
+#: Places of words that a worker keeps between texts, and characters that it walks over at a time.
+KEPT_PLACES, STRETCH = 1 << 20, 1 << 16
+#: Texts whose new words are looked up together, and ids that a worker gathers before it hands them on.
+TOGETHER, GATHERED = 200, 1 << 20
 RARE = -20.0
-_lattices: dict[tuple[str, float], Lattice] = {}
+
+
+def units(text: str) -> list[str]:
+    """The words of a text, whose spaces are marked and led by one more."""
+    return UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+@lru_cache(maxsize=4)
+def processor(path: str):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
 
 
 class Lattice:
@@ -38,84 +53,158 @@ class Lattice:
 
     A unigram model's scores are log probabilities.  A BPE model's are negative
     ranks, and rank r gets the weight 1 / (r + 2).  ``sharpness`` multiplies the
-    logarithms.  Pieces don't reach over a word's leading space.
+    logarithms.  Pieces don't reach over a word's leading space, nor over a cut in a
+    run of more than 64 characters without a space.
+
+    Each character of a known word is a place.  The pieces that can start there
+    are its choices; they lie one after another in flat arrays.
     """
 
     def __init__(self, path: str, sharpness: float):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = SentencePieceProcessor(model_file=path)
-        plain = [i for i in range(len(self.model)) if not (
-            self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i))]
-        scores = [self.model.get_score(i) for i in plain]
+        model = processor(path)
+        plain = [i for i in range(len(model)) if not (
+            model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+        scores = [model.get_score(i) for i in plain]
         ranked = all(x == int(x) for x in scores)
         weight = lambda x: sharpness * (-math.log(2 - x) if ranked else x)
-        self.pieces = {self.model.id_to_piece(i): (i, weight(x)) for i, x in zip(plain, scores, strict=True)}
-        self.longest = max(map(len, self.pieces))
-        self.bytes = [self.model.piece_to_id(f"<0x{x:02X}>") for x in range(256)]
-        self.known: dict[str, list] = {}
-
-    def word(self, word: str) -> list:
-        """For each place in a word: running sums of the choices' probabilities, and the choices."""
-        if word in self.known:
-            return self.known[word]
-        n = len(word)
-        rest, nodes = [0.0] * (n + 1), [None] * n
-        for start in range(n - 1, -1, -1):
-            found = []
-            for end in range(start + 1, min(n, start + self.longest) + 1):
-                piece = self.pieces.get(word[start:end])
-                if piece:
-                    found.append((end, (piece[0],), piece[1] + rest[end]))
-            if not found or found[0][0] != start + 1:
-                # A character without a piece is spelt in bytes.
-                ids = tuple(self.bytes[x] for x in word[start].encode("utf-8", "replace"))
-                found.append((start + 1, ids, RARE + rest[start + 1]))
-            top = max(x[2] for x in found)
-            total = rest[start] = top + math.log(sum(math.exp(x[2] - top) for x in found))
-            found = [(end, ids, math.exp(x - total)) for end, ids, x in found]
-            nodes[start] = (list(accumulate(x[2] for x in found)), found)
-        if len(self.known) >= KEPT_WORDS:
-            self.known.clear()
-        self.known[word] = nodes
-        return nodes
-
-    def samples(self, text: str, k: int, random: np.random.Generator) -> list[tuple[list[int], float, float]]:
+        # A tree of the pieces' characters: (node, character) leads to a node, which may end a piece.
+        tree: dict[int, int] = {}
+        ends = {}
+        for i, x in zip(plain, scores, strict=True):
+            node = 0
+            for char in model.id_to_piece(i):
+                node = tree.setdefault(node << 21 | ord(char), len(tree) + 1)
+            ends[node] = (i, weight(x))
+        self.keys = np.array(sorted(tree))
+        self.nodes = np.array([tree[x] for x in self.keys.tolist()])
+        self.piece, self.weight = np.full(len(tree) + 1, -1), np.zeros(len(tree) + 1)
+        for node, (i, x) in ends.items():
+            self.piece[node], self.weight[node] = i, x
+        self.bytes = np.array([model.piece_to_id(f"<0x{x:02X}>") for x in range(256)])
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        #: By place: its first choice, with the number of choices at the end.
+        self.first = array("q", [0])
+        #: By choice: place plus running sum of probabilities, probability, characters, and
+        #: piece id (for a character that is spelt in several bytes, -1 minus its code point).
+        self.sums, self.chance, self.size, self.ids = array("d"), array("d"), array("i"), array("i")
+
+    def choices(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pieces that start at each character: place, characters, piece id and weight, in order.
+
+        ``left`` is the number of characters up to the end of the word.
+        """
+        at, node, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        length = 0
+        while len(at):
+            key = node << 21 | codes[at + length]
+            index = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            good = self.keys[index] == key
+            at, node, length = at[good], self.nodes[index[good]], length + 1
+            ends = self.piece[node] >= 0
+            found.append((at[ends], np.full(ends.sum(), length), self.piece[node[ends]], self.weight[node[ends]]))
+            if length == 1:
+                spelt = np.setdiff1d(np.arange(len(codes)), at[ends])
+                one = codes[spelt]
+                found.append((spelt, np.ones_like(spelt), np.where(one < 128, self.bytes[one & 127], -1 - one), np.full(len(spelt), RARE)))
+            more = left[at] > length
+            at, node = at[more], node[more]
+        place, size, piece, weight = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(place, kind="stable")
+        return place[order], size[order], piece[order], weight[order]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Add the places of words that are new."""
+        if len(self.first) > KEPT_PLACES:
+            self.forget()
+        new = [x for x in dict.fromkeys(words) if x not in self.known]
+        if not new:
+            return
+        lengths = np.array([len(x) for x in new])
+        ends = np.cumsum(lengths)
+        codes = np.frombuffer("".join(new).encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+        left = np.repeat(ends, lengths) - np.arange(len(codes))
+        place, size, piece, weight = self.choices(codes, left)
+        first = np.searchsorted(place, np.arange(len(codes) + 1))
+        after = np.where(size == left[place], len(codes), place + size)
+        # Sum over all ways to the word's end, for the last place of every word, the one before it, and so on.
+        rest = np.zeros(len(codes) + 1)
+        order = np.argsort(left[place], kind="stable")
+        ranked, heads = place[order], np.argsort(left, kind="stable")
+        starts = np.concatenate(([0], np.flatnonzero(np.diff(ranked)) + 1, [len(ranked)]))
+        steps = np.searchsorted(left[heads], np.arange(1, left.max() + 2))
+        for a, b in zip(steps[:-1], steps[1:], strict=True):
+            these = order[starts[a]:starts[b]]
+            rest[heads[a:b]] = np.logaddexp.reduceat(weight[these] + rest[after[these]], starts[a:b] - starts[a])
+        chance = np.exp(weight + rest[after] - rest[place])
+        total = np.concatenate(([0.0], np.cumsum(chance)))
+        base = len(self.first) - 1
+        sums = base + place + np.minimum(total[1:] - total[first[place]], 1)
+        sums[first[1:] - 1] = base + np.arange(len(codes)) + 1
+        self.first.frombytes((first[1:] + len(self.ids)).astype(np.int64).tobytes())
+        for kept, values in ((self.sums, sums), (self.chance, chance), (self.size, size.astype(np.int32)), (self.ids, piece.astype(np.int32))):
+            kept.frombytes(values.tobytes())
+        self.known.update(zip(new, (base + ends - lengths).tolist(), strict=True))
+
+    def places(self, text: str) -> np.ndarray:
+        """The place of each character of a text in words."""
+        words = units(text)
+        if any(x not in self.known for x in words):
+            self.learn(words)
+        starts = np.array([self.known[x] for x in words], np.int64)
+        lengths = np.array([len(x) for x in words], np.int64)
+        return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+    def spelt(self, pieces: np.ndarray) -> np.ndarray:
+        """Piece ids, with the bytes of characters that have no piece."""
+        if not len(pieces) or pieces.min() >= 0:
+            return pieces
+        spell = lambda x: [self.bytes[i] for i in chr(-1 - x).encode("utf-8", "replace")]
+        return np.array([i for x in pieces.tolist() for i in ((x,) if x >= 0 else spell(x))], np.int32)
+
+    def samples(self, text: str, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``k`` distinct segmentations: ids, log probability and probability to be among the k."""
-        words = [self.word(x) for x in UNITS.findall(SPACE + text.replace(" ", SPACE))] if text else []
-
-        def walk(path: list, at: int, place: int) -> None:
-            """Continue a path of (word, place, choice) to the end of the text."""
-            draws: list[float] = []
-            while at < len(words):
-                nodes = words[at]
-                while place < len(nodes):
-                    if not draws:
-                        draws = random.random(256).tolist()
-                    sums, found = nodes[place]
-                    choice = min(bisect(sums, draws.pop() * sums[-1]), len(found) - 1)
-                    path.append((at, place, choice))
-                    place = found[choice][0]
-                at, place = at + 1, 0
-
-        def opened(path: list, begin: int, barred: frozenset, top: float) -> tuple:
-            """The regions that part from ``path`` at ``begin`` or later, with their noisy maxima."""
-            chance = np.array([words[at][place][1][choice][2] for at, place, choice in path])
-            logs = np.concatenate(([0.0], np.cumsum(np.log(chance))))
-            left = np.array([1.0 if len(words[at][place][1]) > 1 else 0.0 for at, place, _ in path[begin:]])
-            left *= 1 - np.minimum(chance[begin:], 1)
-            if barred and len(left):
-                at, place, choice = path[begin]
-                found = words[at][place][1]
-                left[0] = sum(x[2] for i, x in enumerate(found) if i != choice and i not in barred)
+        places = self.places(text)
+        first, size, ids = np.frombuffer(self.first, np.int64), np.frombuffer(self.size, np.int32), np.frombuffer(self.ids, np.int32)
+        sums, chance = np.frombuffer(self.sums), np.frombuffer(self.chance)
+
+        def walk(at: int) -> list[np.ndarray]:
+            """Choices from a character to the end of the text.
+
+            A choice is drawn at every character, and those that the walk comes by are kept.
+            """
+            parts = []
+            while at < len(places):
+                here = places[at:at + STRETCH]
+                drawn = np.maximum(np.searchsorted(sums, here + 1 - random.random(len(here))), first[here])
+                steps, place, kept = size[drawn].tolist(), 0, []
+                end = len(steps)
+                while place < end:
+                    kept.append(place)
+                    place += steps[place]
+                parts.append(drawn[kept])
+                at += place
+            return parts
+
+        def opened(path: np.ndarray, begin: int, barred: frozenset, left: float, top: float) -> tuple:
+            """The regions that part from ``path`` at ``begin`` or later, with their noisy maxima.
+
+            ``left`` is the probability of the choices at ``begin`` that are not barred.
+            """
+            chances = chance[path]
+            logs = np.concatenate(([0.0], np.cumsum(np.log(chances))))
+            others = 1 - np.minimum(chances[begin:], 1)
+            if barred:
+                others[0] = left
             with np.errstate(divide="ignore"):
-                mass = logs[begin:-1] + np.log(left)
+                mass = logs[begin:-1] + np.log(others)
             noisy = mass - np.log(np.exp(mass - top) + random.exponential(size=len(mass)))
-            return np.where(left > 0, noisy, -np.inf), path, begin, barred, logs[-1]
+            return np.where(others > 0, noisy, -np.inf), path, begin, barred, logs[-1]
 
-        path: list = []
-        walk(path, 0, 0)
-        regions = [opened(path, 0, frozenset(), random.gumbel())]
+        path = np.concatenate([np.empty(0, np.int64), *walk(0)])
+        regions = [opened(path, 0, frozenset(), 0.0, random.gumbel())]
         found = [(path, regions[0][4])]
         while True:
             best = max(regions, key=lambda x: x[0].max(initial=-np.inf))
@@ -125,24 +214,23 @@ class Lattice:
             step = int(best[0].argmax())
             best[0][step] = -np.inf
             old, split = best[1], best[2] + step
-            at, place, choice = old[split]
-            barred = (best[3] if step == 0 else frozenset()) | {choice}
-            choices = [i for i in range(len(words[at][place][1])) if i not in barred]
-            sums = list(accumulate(words[at][place][1][i][2] for i in choices))
-            choice = choices[min(bisect(sums, random.random() * sums[-1]), len(choices) - 1)]
-            path = [*old[:split], (at, place, choice)]
-            walk(path, at, words[at][place][1][choice][0])
-            regions.append(opened(path, split, barred, top))
+            at = int(size[old[:split]].sum())
+            barred = (best[3] if step == 0 else frozenset()) | {int(old[split])}
+            choices = [i for i in range(first[places[at]], first[places[at] + 1]) if i not in barred]
+            total = np.cumsum(chance[choices])
+            new = min(int(np.searchsorted(total, random.random() * total[-1], "right")), len(choices) - 1)
+            left = float(sum(chance[x] for i, x in enumerate(choices) if i != new))
+            path = np.concatenate([old[:split], [choices[new]], *walk(at + int(size[choices[new]]))])
+            regions.append(opened(path, split, barred, left, top))
             found.append((path, regions[-1][4]))
         # ``top`` is now the best that was left out: what scored higher was included.
-        return [([i for at, place, choice in path for i in words[at][place][1][choice][1]], float(log),
-                 1.0 if top == -np.inf else -math.expm1(-math.exp(min(log - top, 50)))) for path, log in found]
+        return [(self.spelt(ids[path]), float(log), 1.0 if top == -np.inf else -math.expm1(-math.exp(min(log - top, 50))))
+                for path, log in found]
 
 
+@lru_cache(maxsize=4)
 def lattice(path: str, sharpness: float) -> Lattice:
-    if (path, sharpness) not in _lattices:
-        _lattices[path, sharpness] = Lattice(path, sharpness)
-    return _lattices[path, sharpness]
+    return Lattice(path, sharpness)
 
 
 def segmentations(docs: DataFrame, path: str, k: int = 2, sharpness: float = 1.0, seed: int = 1,
@@ -154,17 +242,32 @@ def segmentations(docs: DataFrame, path: str, k: int = 2, sharpness: float = 1.0
     segmentations gives fewer rows, and an empty or null one gives one without ids.
     """
 
+    names = ["doc_id", "sample", "ids", "log_prob", "inclusion"]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        keys, numbers, ids, logs, inclusions = zip(*rows, strict=True)
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32()))
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), lists,
+                                           pa.array(logs, pa.float64()), pa.array(inclusions, pa.float64())], names)
+
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = lattice(path, sharpness)
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = []
-                for key, text in zip(*(x.to_pylist() for x in batch.slice(at, 200).columns), strict=True):
-                    random = np.random.default_rng([seed, (key or 0) & (2**63 - 1), zlib.crc32(text.encode("utf-8", "replace"))])
-                    rows += [(key, i + 1, *x) for i, x in enumerate(pieces.samples(text, k, random))]
-                kinds = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds, strict=True)],
-                                                 ["doc_id", "sample", "ids", "log_prob", "inclusion"])
+            rows, gathered = [], 0
+            for i in range(batch.num_rows):
+                if i % TOGETHER == 0:
+                    pieces.learn(word for text in batch.column(1).slice(i, TOGETHER) for word in set(units(text.as_py())))
+                key, text = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+                random = np.random.default_rng([seed, (key or 0) & (2**63 - 1), zlib.crc32(text.encode("utf-8", "replace"))])
+                for sample, found in enumerate(pieces.samples(text, k, random), 1):
+                    rows.append((key, sample, *found))
+                    gathered += len(found[0])
+                if gathered > GATHERED:
+                    yield batch_of(rows)
+                    rows, gathered = [], 0
+            if rows:
+                yield batch_of(rows)
 
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")).mapInArrow(
@@ -176,12 +279,14 @@ def decoded(ids: Column, path: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(lists: pd.Series) -> pd.Series:
-        model = lattice(path, 1.0).model
-        return pd.Series([model.decode([int(i) for i in x]) if x is not None else None for x in lists])
+        model = processor(path)
+        return pd.Series([model.decode(x.tolist()) if x is not None else None for x in lists], dtype=object)
 
     return decode(ids)
 
 
 def sampled_segmentations(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Two distinct segmentations of each document."""
-    return segmentations(table(spark, root, "documents"), path or tokenizer_file("piece_bpe_32k.model"))
+    """Two distinct segmentations of each document, with a checksum of the text that each decodes to."""
+    path = path or tokenizer_file("piece_bpe_32k.model")
+    found = segmentations(table(spark, root, "documents"), path)
+    return found.withColumn("decoded_crc32", F.crc32(decoded(F.col("ids"), path).cast("binary")))
