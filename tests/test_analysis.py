@@ -14,6 +14,7 @@ from touchline.operators import event_files as EF
 from touchline.operators import export, forecast, playing_time, threat, versions
 from touchline.operators import snapshots as S
 from touchline.plans.compaction import compact
+from touchline.plans.loading import newest_event_files
 from touchline.sources.lasting import LastingTables
 from touchline.sources.tables import FeedTables
 
@@ -67,6 +68,27 @@ def test_threat_is_the_mean_of_what_follows(spark):
     assert shots == [("e3", "Goal", "Head", 120.0, 40.0), ("e6", None, None, None, None)]
 
 
+def test_players_are_rated_by_the_threat_they_add(spark):
+    # Made-up possessions: player 1 passes into the box, player 2 scores; player 1 loses the ball, nobody known loses it too.
+    event = lambda i, kind, x, possession, player, **more: {
+        "id": f"e{i}", "index": i, "type": {"id": 1, "name": kind}, "possession": possession, "location": [x, 41],
+        **({"player": {"id": player, "name": "P"}} if player else {}), **more}
+    goal = {"shot": {"outcome": {"name": "Goal"}}}
+    events = threat.detailed_events(landed(spark, (EVENTS_PATH, [
+        event(1, "Pass", 61, 1, 1), event(2, "Shot", 115, 1, 2, **goal), event(3, "Pass", 61, 2, 1), event(4, "Carry", 115, 3, None)])))
+    got = {r.player_id: tuple(round(x, 9) for x in r[1:]) for r in threat.player_threat(events).collect()}
+    # The box is worth 1/2, and midfield half of that.
+    assert got == {1: (1, 2, 0.5, 0.5, 0.0), 2: (1, 1, 1.0, 0.5, 0.5)}
+    assert threat.player_threat(events.limit(0)).count() == 0
+
+
+def test_value_and_expectation_balance(spark):
+    events = threat.detailed_events(newest_event_files(FeedTables(spark, sf_dir("odd")).landed_files())).withColumn(
+        "player_id", F.coalesce("player_id", F.lit(-1)))
+    total = threat.player_threat(events).agg(F.sum("value"), F.sum("expected"), F.sum("actions")).first()
+    assert total[0] == pytest.approx(total[1]) and total[2] > 0
+
+
 def test_overlapping_time_counts_once(spark):
     # Made-up position entries.
     times = [("00:00", "45:00"), ("30:00", "50:00"), ("60:30", None), ("101:00", "102:00"), ("70:00", "69:00"), ("x", "80:00"), ("10:00", "1:2"), (None, None)]

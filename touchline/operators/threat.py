@@ -42,8 +42,8 @@ def shot_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type") == "Shot").select(*schemas.columns(schemas.SHOTS))
 
 
-def zone_steps(events: DataFrame) -> DataFrame:
-    """Actions on the ball per zone and what follows: ``zone, next, n, goals``.
+def ball_actions(events: DataFrame) -> DataFrame:
+    """Actions on the ball and what follows: ``match_id, player_id, zone, next, goal``.
 
     ``next`` is the zone of the possession's next action; null after a shot and
     after the last action.
@@ -54,17 +54,26 @@ def zone_steps(events: DataFrame) -> DataFrame:
     actions = actions.withColumn("zone", (cell("location_x", COLUMNS) * ROWS + cell("location_y", ROWS)).cast("int"))
     order = Window.partitionBy("match_id", "possession").orderBy("index", "event_id", "zone", "outcome")
     shot = F.col("event_type") == "Shot"
-    steps = actions.withColumn("following", F.lead("zone").over(order)).select(
-        "zone", F.when(~shot, F.col("following")).alias("next"), F.when(shot & (F.col("outcome") == "Goal"), 1).otherwise(0).alias("goal"))
-    return steps.groupBy("zone", "next").agg(F.count(F.lit(1)).alias("n"), F.sum("goal").alias("goals"))
+    return actions.withColumn("following", F.lead("zone").over(order)).select(
+        "match_id", "player_id", "zone", F.when(~shot, F.col("following")).alias("next"),
+        F.when(shot & (F.col("outcome") == "Goal"), 1).otherwise(0).alias("goal"))
 
 
-def zone_threat(steps: DataFrame) -> DataFrame:
-    """``zone_x, zone_y, actions, threat`` of each zone with actions.
+def _counted(actions: DataFrame, *keys: str) -> DataFrame:
+    return actions.groupBy(*keys, "zone", "next").agg(F.count(F.lit(1)).alias("n"), F.sum("goal").alias("goals"))
+
+
+def zone_steps(events: DataFrame) -> DataFrame:
+    """Actions on the ball per zone and what follows: ``zone, next, n, goals``."""
+    return _counted(ball_actions(events))
+
+
+def _threats(steps: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Actions and threat of each of the 96 zones; the threat is 0 where there are no actions.
 
     A zone's threat is the mean value of its actions: 1 for a goal, the next
-    zone's threat where play goes on, else 0.  There are at most 96 zones, so
-    their equations are solved together from the counted steps.
+    zone's threat where play goes on, else 0.  The equations of all zones are
+    solved together from the counted steps.
     """
     size = COLUMNS * ROWS
     moves, goals, actions = np.zeros((size, size)), np.zeros(size), np.zeros(size, np.int64)
@@ -73,8 +82,29 @@ def zone_threat(steps: DataFrame) -> DataFrame:
         goals[row["zone"]] += row["goals"]
         if row["next"] is not None:
             moves[row["zone"], row["next"]] += row["n"]
-    used = np.flatnonzero(actions)
+    used, threat = np.flatnonzero(actions), np.zeros(size)
     share = moves[np.ix_(used, used)] / actions[used, None]
-    threat = np.clip(np.linalg.solve(np.eye(len(used)) - share, goals[used] / actions[used]), 0, 1)
-    rows = [(int(z) // ROWS, int(z) % ROWS, int(actions[z]), float(t)) for z, t in zip(used, threat, strict=True)]
+    threat[used] = np.clip(np.linalg.solve(np.eye(len(used)) - share, goals[used] / actions[used]), 0, 1)
+    return actions, threat
+
+
+def zone_threat(steps: DataFrame) -> DataFrame:
+    """``zone_x, zone_y, actions, threat`` of each zone with actions."""
+    actions, threat = _threats(steps)
+    rows = [(int(z) // ROWS, int(z) % ROWS, int(actions[z]), float(threat[z])) for z in np.flatnonzero(actions)]
     return steps.sparkSession.createDataFrame(rows, "zone_x long, zone_y long, actions long, threat double")
+
+
+def player_threat(events: DataFrame) -> DataFrame:
+    """How much each player's actions raise the chance of a goal.
+
+    ``value`` sums what the actions led to, ``expected`` the threat of the zones
+    that they were played from.  Actions without a player count for the zones only.
+    """
+    counts = _counted(ball_actions(events), "match_id", "player_id").checkpoint()
+    _, threat = _threats(counts.groupBy("zone", "next").agg(F.sum("n").alias("n"), F.sum("goals").alias("goals")))
+    known = F.array(*map(F.lit, threat.tolist()))
+    value = F.col("goals") + F.col("n") * F.coalesce(F.get(known, F.col("next")), F.lit(0.0))
+    return counts.where("player_id IS NOT NULL").groupBy("player_id").agg(
+        F.count_distinct("match_id").alias("matches"), F.sum("n").alias("actions"), F.sum(value).alias("value"),
+        F.sum(F.col("n") * F.get(known, F.col("zone"))).alias("expected")).withColumn("threat_added", F.col("value") - F.col("expected"))

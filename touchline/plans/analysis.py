@@ -55,6 +55,11 @@ def zone_threat(spark: SparkSession, root: str) -> DataFrame:
     return threat.zone_threat(threat.zone_steps(_newest_events(spark, root)))
 
 
+def player_threat_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Players by how much their actions on the ball raise the chance of a goal."""
+    return threat.player_threat(_newest_events(spark, root))
+
+
 def player_per90_stats(spark: SparkSession, root: str) -> DataFrame:
     """Minutes played by squad sheets, and shots, passes and pressures per 90 of them."""
     tables = feed(spark, root)
