@@ -11,6 +11,7 @@ from tests.conftest import rows_of, sf_dir
 from tests.fixtures import EVENTS_PATH, landed
 from touchline import schemas
 from touchline.operators import event_files as EF
+from touchline.operators import event_reports as ER
 from touchline.operators import export, forecast, playing_time, threat, versions
 from touchline.operators import snapshots as S
 from touchline.plans.compaction import compact
@@ -54,6 +55,32 @@ def test_event_changes_by_content(spark):
     assert got == [(date(2024, 1, 1), 1, 1, 1, 1), (date(2024, 1, 2), 0, 0, 1, 2)]
 
 
+def test_team_history_gives_every_earlier_state(spark):
+    """On any day, the valid rows are what the snapshots up to that day give."""
+    tables = FeedTables(spark, sf_dir("odd"))
+    matches, events = tables.matches().cache(), tables.events().cache()
+    history = versions.team_stats_history(matches, events).collect()
+    days = sorted({r[0] for x in (matches, events) for r in x.select("ingestion_date").distinct().collect()})
+    assert len(history) > len({(r.match_id, r.team_id) for r in history}) > 0
+    for day in {days[0], days[len(days) // 3], days[len(days) // 2], days[-1]}:
+        until = F.col("ingestion_date") <= F.lit(day)
+        want = ER.all_team_match_stats(S.current_matches(matches.where(until)), S.current_events(events.where(until))).collect()
+        got = [tuple(r)[:-2] for r in history if r.valid_from <= day and (r.valid_to is None or day < r.valid_to)]
+        assert sorted(got, key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_team_history_opens_a_run_when_a_value_returns(spark):
+    # Made-up snapshots: a score that is corrected and corrected back, a match that is withdrawn, two rows on one day.
+    day = lambda n: date(2024, 1, n)
+    seen = [(1, 2, "available"), (2, 2, "available"), (3, 4, "available"), (4, 2, "available"), (5, 2, "deleted"), (6, 2, "available"),
+            (7, 2, "available"), (7, 3, "available")]
+    matches = spark.createDataFrame([(1, s, 10, 20, goals, 0, day(d)) for d, goals, s in seen],
+                                    "match_id long, match_status string, home_team_id long, away_team_id long, home_score long, away_score long, ingestion_date date")
+    events = spark.createDataFrame([(1, 10, "A", "Pass", "e1", day(1))] * 2, "match_id long, team_id long, team_name string, event_type string, event_id string, ingestion_date date")
+    got = sorted((r.valid_from, r.valid_to, r.goals, r.events) for r in versions.team_stats_history(matches, events).collect())
+    assert got == [(day(1), day(3), 2, 1), (day(3), day(4), 4, 1), (day(4), day(5), 2, 1), (day(6), day(7), 2, 1)]
+
+
 def test_threat_is_the_mean_of_what_follows(spark):
     # Made-up possession: a pass into the box, then a goal; another ends with a pass.
     event = lambda i, kind, x, possession, **more: {"id": f"e{i}", "index": i, "type": {"id": 1, "name": kind}, "possession": possession, "location": [x, 41], **more}

@@ -9,7 +9,7 @@ holds a large share of the rows costs one pre-aggregated row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.stats import count_type, share_pct, team_goals
@@ -111,31 +111,41 @@ def period_comparison(events: DataFrame) -> DataFrame:
 TEAM_TYPES = {"shots": "Shot", "passes": "Pass", "pressures": "Pressure", "fouls": "Foul Committed"}
 
 
-def all_team_match_stats(current_matches: DataFrame, events: DataFrame) -> DataFrame:
-    """Team statistics for every available match, from current snapshots only.
+def team_counts(events: DataFrame, *snapshot: str) -> DataFrame:
+    """Name and counts of each team in each snapshot, with all events of the snapshot as ``_match_events``.
 
-    The events are aggregated once, per (match, team, spelling); match
-    totals, team counts and the most frequent spelling all derive from that
-    small table (checkpointed, so the events are read once), and the join to
-    the available matches comes last.
+    The events are aggregated once, per spelling of a team; totals, team counts
+    and the most frequent spelling all derive from that small table
+    (checkpointed, so the events are read once).
     """
-    available = current_matches.filter(F.col("match_status") == "available").select(
-        "match_id", "home_team_id", "away_team_id", "home_score", "away_score")
     et = F.col("event_type")
-    per_name = events.groupBy("match_id", "team_id", "team_name").agg(
+    per_name = events.groupBy(*snapshot, "team_id", "team_name").agg(
         *[count_type(et, t).alias(c) for c, t in TEAM_TYPES.items()], F.count(F.lit(1)).alias("n")).checkpoint()
-    totals = per_name.groupBy("match_id").agg(F.sum("n").alias("_match_events"))
+    totals = per_name.groupBy(*snapshot).agg(F.sum("n").alias("_match_events"))
     named = F.when(F.col("team_name").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("team_name").alias("v")))
-    teams = (per_name.filter(F.col("team_id").isNotNull()).groupBy("match_id", "team_id")
+    teams = (per_name.filter(F.col("team_id").isNotNull()).groupBy(*snapshot, "team_id")
              .agg(*[F.sum(c).alias(c) for c in TEAM_TYPES], F.sum("n").alias("events"),
                   F.min(named).alias("_name")))
-    rows = teams.join(totals, "match_id").join(available, "match_id")
-    return rows.select(
-        "match_id", "team_id", F.col("_name.v").alias("team_name"),
-        team_goals(F.col("team_id"), F.col("home_team_id"), F.col("home_score"),
-                   F.col("away_team_id"), F.col("away_score")).alias("goals"),
-        *TEAM_TYPES, "events",
-        share_pct(F.col("events"), F.col("_match_events")).alias("possession_pct"))
+    return teams.join(totals, list(snapshot))
+
+
+def team_match_columns() -> list[Column]:
+    """The columns of the team table, from ``team_counts`` joined to a match row."""
+    return [F.col("match_id"), F.col("team_id"), F.col("_name.v").alias("team_name"),
+            team_goals(F.col("team_id"), F.col("home_team_id"), F.col("home_score"),
+                       F.col("away_team_id"), F.col("away_score")).alias("goals"),
+            *map(F.col, TEAM_TYPES), F.col("events"),
+            share_pct(F.col("events"), F.col("_match_events")).alias("possession_pct")]
+
+
+def all_team_match_stats(current_matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Team statistics for every available match, from current snapshots only.
+
+    The join to the available matches comes last, after the events are counted.
+    """
+    available = current_matches.filter(F.col("match_status") == "available").select(
+        "match_id", "home_team_id", "away_team_id", "home_score", "away_score")
+    return team_counts(events, "match_id").join(available, "match_id").select(*team_match_columns())
 
 
 def team_season_summary(current_matches: DataFrame, events: DataFrame) -> DataFrame:

@@ -34,6 +34,13 @@ def match_versions(spark: SparkSession, root: str) -> DataFrame:
     return store.read("match_versions", schemas.MATCH_VERSIONS)
 
 
+def gold_team_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past state of the team statistics, to audit or recover the figures of an earlier day."""
+    tables = feed(spark, root)
+    history = versions.team_stats_history(tables.matches(), tables.events())
+    return _kept(spark, root, "gold_history", {"team_stats": history}).read("team_stats", schemas.TEAM_STATS_HISTORY)
+
+
 def event_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """What each landed snapshot of a match's events added, removed and corrected."""
     files = EF.event_files(feed(spark, root).landed_files())

@@ -42,6 +42,10 @@ SHOTS = _schema(
 
 MATCH_VERSIONS = T.StructType([*MATCHES.fields[:-1], T.StructField("valid_from", _D), T.StructField("valid_to", _D)])
 
+TEAM_STATS_HISTORY = _schema(
+    ("match_id", _L), ("team_id", _L), ("team_name", _S), ("goals", _L), ("shots", _L), ("passes", _L), ("pressures", _L),
+    ("fouls", _L), ("events", _L), ("possession_pct", _F), ("valid_from", _D), ("valid_to", _D))
+
 LINEUPS = _schema(
     ("match_id", _L), ("team_id", _L), ("team_name", _S), ("formation", _S), ("player_id", _L),
     ("player_name", _S), ("jersey_number", _L), ("position_id", _L), ("position_name", _S),
