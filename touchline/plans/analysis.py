@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import event_files as EF
-from touchline.operators import export, forecast, playing_time, threat, versions
+from touchline.operators import export, forecast, playing_time, threat, title_odds, versions
 from touchline.operators import quality as Q
 from touchline.operators import snapshots as S
 from touchline.operators import squad_sheets as SQ
@@ -74,13 +74,24 @@ def player_per90_stats(spark: SparkSession, root: str) -> DataFrame:
     return playing_time.per_90(times, S.current_matches(tables.matches()), S.current_events(tables.events()))
 
 
-def match_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Expected goals and chances of every match, from a goal model that is kept."""
+def _goal_model(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Current matches of two known teams, and the kept parameters of a goal model fitted on them."""
     matches = S.current_matches(feed(spark, root).matches()).where(F.col("home_team_id") != F.col("away_team_id"))
     model = forecast.fit(forecast.pairings(matches).toPandas())
-    store = _kept(spark, root, "forecast", {"goal_model": model.table(spark)})
-    parameters = store.read("goal_model", model.table(spark).schema)
-    return forecast.forecasts(matches, parameters)
+    store = _kept(spark, root, job, {"goal_model": model.table(spark)})
+    return matches, store.read("goal_model", model.table(spark).schema)
+
+
+def match_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected goals and chances of every match, from a goal model that is kept."""
+    return forecast.forecasts(*_goal_model(spark, root, "forecast"))
+
+
+def season_title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of each team to finish top, from results so far and forecasts of the matches left."""
+    matches, parameters = _goal_model(spark, root, "title_odds")
+    left = title_odds.fixtures_left(matches)
+    return title_odds.title_odds(matches, left, forecast.forecasts(left, parameters))
 
 
 def export_event_files(spark: SparkSession, root: str) -> DataFrame:
