@@ -25,14 +25,17 @@ def _clamp(c, lo: int, hi: int):
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi)).cast("bigint")
 
 
+def pitch_zone() -> list[Column]:
+    """``zone_x, zone_y``: the 20 x 20 zone of the 120 x 80 pitch that an event lies in."""
+    return [_clamp(F.floor(F.col(f"location_{axis}") / ZONE_SIZE), 0, size // ZONE_SIZE - 1).alias(f"zone_{axis}")
+            for axis, size in (("x", PITCH_LENGTH), ("y", PITCH_WIDTH))]
+
+
 def pitch_zone_counts(events: DataFrame) -> DataFrame:
     """Events per team, type and 20 x 20 zone of the 120 x 80 pitch."""
     located = events.filter(F.col("team_id").isNotNull() & F.col("location_x").isNotNull()
                             & F.col("location_y").isNotNull())
-    zx = _clamp(F.floor(F.col("location_x") / ZONE_SIZE), 0, PITCH_LENGTH // ZONE_SIZE - 1)
-    zy = _clamp(F.floor(F.col("location_y") / ZONE_SIZE), 0, PITCH_WIDTH // ZONE_SIZE - 1)
-    return (located.groupBy("team_id", "event_type", zx.alias("zone_x"), zy.alias("zone_y"))
-            .agg(F.count(F.lit(1)).alias("events")))
+    return located.groupBy("team_id", "event_type", *pitch_zone()).agg(F.count(F.lit(1)).alias("events"))
 
 
 def play_pattern_mix(events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from touchline import schemas
 from touchline.operators import event_files as EF
 from touchline.operators import export, forecast, playing_time, threat, title_odds, versions
 from touchline.operators import quality as Q
+from touchline.operators import similar_players as similar
 from touchline.operators import snapshots as S
 from touchline.operators import squad_sheets as SQ
 from touchline.plans.common import feed, lasting_tables
@@ -67,6 +68,11 @@ def player_threat_ratings(spark: SparkSession, root: str) -> DataFrame:
     return threat.player_threat(_newest_events(spark, root))
 
 
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """For every player the ten most alike in style, to scout for replacements."""
+    return similar.similar_players(similar.player_profiles(S.current_events(feed(spark, root).events())))
+
+
 def player_per90_stats(spark: SparkSession, root: str) -> DataFrame:
     """Minutes played by squad sheets, and shots, passes and pressures per 90 of them."""
     tables = feed(spark, root)
