@@ -29,8 +29,8 @@ from touchline.llm.tokens import tokenizer_file
 SPACE = "▁"
 #: A word with its spaces.  Longer runs are cut, which bounds the steps that a lattice takes.
 UNITS = re.compile(f"{SPACE}{{0,16}}[^{SPACE}]{{1,64}}|{SPACE}{{1,16}}")
-#: Places of words that a worker keeps between texts, and characters that it walks over at a time.
-KEPT_PLACES, STRETCH = 1 << 20, 1 << 16
+#: Places of words that a worker keeps between texts.
+KEPT_PLACES = 1 << 20
 #: Texts whose new words are looked up together, and ids that a worker gathers before it hands them on.
 TOGETHER, GATHERED = 200, 1 << 20
 RARE = -20.0
@@ -148,14 +148,15 @@ class Lattice:
             kept.frombytes(values.tobytes())
         self.known.update(zip(new, (base + ends - lengths).tolist(), strict=True))
 
-    def places(self, text: str) -> np.ndarray:
-        """The place of each character of a text in words."""
+    def places(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each character of a text in words, and where the words begin."""
         words = units(text)
         if any(x not in self.known for x in words):
             self.learn(words)
         starts = np.array([self.known[x] for x in words], np.int64)
         lengths = np.array([len(x) for x in words], np.int64)
-        return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        begins = np.cumsum(lengths) - lengths
+        return np.arange(lengths.sum()) + np.repeat(starts - begins, lengths), begins
 
     def spelt(self, pieces: np.ndarray) -> np.ndarray:
         """Piece ids, with the bytes of characters that have no piece."""
@@ -166,27 +167,24 @@ class Lattice:
 
     def samples(self, text: str, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``k`` distinct segmentations: ids, log probability and probability to be among the k."""
-        places = self.places(text)
+        places, begins = self.places(text)
+        closed = np.zeros(len(places) + 1, bool)
+        closed[begins] = closed[-1] = True
         first, size, ids = np.frombuffer(self.first, np.int64), np.frombuffer(self.size, np.int32), np.frombuffer(self.ids, np.int32)
         sums, chance = np.frombuffer(self.sums), np.frombuffer(self.chance)
 
-        def walk(at: int) -> list[np.ndarray]:
-            """Choices from a character to the end of the text.
-
-            A choice is drawn at every character, and those that the walk comes by are kept.
-            """
-            parts = []
-            while at < len(places):
-                here = places[at:at + STRETCH]
-                drawn = np.maximum(np.searchsorted(sums, here + 1 - random.random(len(here))), first[here])
-                steps, place, kept = size[drawn].tolist(), 0, []
-                end = len(steps)
-                while place < end:
-                    kept.append(place)
-                    place += steps[place]
-                parts.append(drawn[kept])
-                at += place
-            return parts
+        def walk(at: int) -> np.ndarray:
+            """Choices from a character to the end of the text, drawn in all words at once, piece by piece."""
+            here = np.concatenate(([at], begins[begins > at])) if at < len(places) else begins[:0]
+            passed, drawn = [here[:0]], [here[:0]]
+            while len(here):
+                place = places[here]
+                choice = np.maximum(np.searchsorted(sums, place + 1 - random.random(len(here))), first[place])
+                passed.append(here)
+                drawn.append(choice)
+                here = here + size[choice]
+                here = here[~closed[here]]
+            return np.concatenate(drawn)[np.argsort(np.concatenate(passed))]
 
         def opened(path: np.ndarray, begin: int, barred: frozenset, left: float, top: float) -> tuple:
             """The regions that part from ``path`` at ``begin`` or later, with their noisy maxima.
@@ -203,7 +201,7 @@ class Lattice:
             noisy = mass - np.log(np.exp(mass - top) + random.exponential(size=len(mass)))
             return np.where(others > 0, noisy, -np.inf), path, begin, barred, logs[-1]
 
-        path = np.concatenate([np.empty(0, np.int64), *walk(0)])
+        path = walk(0)
         regions = [opened(path, 0, frozenset(), 0.0, random.gumbel())]
         found = [(path, regions[0][4])]
         while True:
@@ -220,7 +218,7 @@ class Lattice:
             total = np.cumsum(chance[choices])
             new = min(int(np.searchsorted(total, random.random() * total[-1], "right")), len(choices) - 1)
             left = float(sum(chance[x] for i, x in enumerate(choices) if i != new))
-            path = np.concatenate([old[:split], [choices[new]], *walk(at + int(size[choices[new]]))])
+            path = np.concatenate([old[:split], [choices[new]], walk(at + int(size[choices[new]]))])
             regions.append(opened(path, split, barred, left, top))
             found.append((path, regions[-1][4]))
         # ``top`` is now the best that was left out: what scored higher was included.
