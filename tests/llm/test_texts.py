@@ -172,6 +172,17 @@ class TestTokenizers:
         for text, ids in zip(self.ODD, tokens.ids(self.ODD), strict=True):
             assert np.frombuffer(ids, np.uint32).tolist() == tokens.encode(text).ids
 
+    @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+    def test_words_with_other_signs_share_their_letters(self, name):
+        tokens = Encoder(f"{TOKENIZERS}/{name}")
+        tokens.ids(["a stone, a stone. a stone; a stone"])
+        assert len(tokens.known) == 6                 # "a", " a", " stone" and the three signs
+        # Made-up text of letters, signs and white space that decide where words end.
+        draw, parts = random.Random(5), ["a", "Bc", "\u0130", "\u00d7", "\u00e9", "e\u0301", "\u00bd", "1", "\u00a0", "\u3000", " ", " ", "\n", ",", ".", "'s", "<", "<|endoftext|>", "_", "\u6f22", "\u0434"]
+        texts = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(2000)]
+        for text, ids in zip(texts, tokens.ids(texts), strict=True):
+            assert np.frombuffer(ids, np.uint32).tolist() == tokens.encode(text).ids, text
+
     def test_spliced_chunks_count_like_the_whole(self, docs):
         tokens = Encoder(f"{TOKENIZERS}/byte_bpe_50k.json")
         for text in [*self.ODD, " ".join(self.ODD), *[r[1] or "" for r in made_up()]]:
