@@ -308,3 +308,22 @@ def test_words_of_long_texts_are_never_cut(monkeypatch):
     want = [word_symbols(x).tolist() for x in texts]
     monkeypatch.setattr(windows, "CHUNK", 16)
     assert [word_symbols(x).tolist() for x in texts] == want
+
+
+def batch_sizes(batches):
+    """One piece of length 1 for each row, with the number of rows that came together."""
+    import pyarrow as pa
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"length": [1] * batch.num_rows, "together": [batch.num_rows] * batch.num_rows})
+
+
+def test_packing_hands_few_texts_to_python_at_once(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    try:
+        rows = packed(spark.range(0, 3000, 1, 1).mapInArrow(batch_sizes, "length long, together long"))
+        assert rows.agg(F.max("together"), F.count("together")).first() == (1000, 3000)
+    finally:
+        spark.conf.set(name, before)

@@ -14,6 +14,8 @@ from touchline.llm.tables import table, written
 from touchline.llm.tokens import encoder, pieces, tokenizer_file
 
 GROUP = 1 << 15
+#: Texts that Python gets, and turns into strings, at once.
+SOME = 1000
 
 
 def token_pieces(docs: DataFrame, path: str, window: int = 2048, end_id: int = 1,
@@ -29,17 +31,18 @@ def token_pieces(docs: DataFrame, path: str, window: int = 2048, end_id: int = 1
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(path)
         for batch in batches:
-            done = 0
-            for some in pieces(batch.column(1).to_pylist()):
-                rows = []
-                for key, ids in zip(batch.column(0)[done:done + len(some)].to_pylist(), tokens.ids(some), strict=True):
-                    ids += end
-                    rows += [(key, i // 4, len(x) // 4, len(ids) // 4, x) for i in range(0, len(ids), 4 * window)
-                             for x in [ids[i:i + 4 * window]]]
-                done += len(some)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), [*[pa.int64()] * 4, pa.binary()], strict=True)],
-                    ["doc_id", "start", "length", "doc_tokens", "ids"])
+            for at in range(0, batch.num_rows, SOME):
+                part, done = batch.slice(at, SOME), 0
+                for some in pieces(part.column(1).to_pylist()):
+                    rows = []
+                    for key, ids in zip(part.column(0)[done:done + len(some)].to_pylist(), tokens.ids(some), strict=True):
+                        ids += end
+                        rows += [(key, i // 4, len(x) // 4, len(ids) // 4, x) for i in range(0, len(ids), 4 * window)
+                                 for x in [ids[i:i + 4 * window]]]
+                    done += len(some)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, t) for x, t in zip(zip(*rows), [*[pa.int64()] * 4, pa.binary()], strict=True)],
+                        ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")).mapInArrow(
@@ -95,7 +98,7 @@ def packed(cut: DataFrame, window: int = 2048, group: int = GROUP) -> DataFrame:
     evenly into groups of about ``group`` rows, and each group fills its own
     sequences, so padding stays small and no task sees more than one group.
     """
-    rows = written(cut.drop("sequence_id", "offset").withColumn("dealt", F.monotonically_increasing_id()), "pieces")
+    rows = written(cut.drop("sequence_id", "offset").withColumn("dealt", F.monotonically_increasing_id()), "pieces", SOME)
     groups = max(1, -(-rows.count() // group))
 
     def fill(key: tuple, lengths: pd.DataFrame) -> pd.DataFrame:
