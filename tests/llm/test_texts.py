@@ -327,3 +327,8 @@ def test_packing_hands_few_texts_to_python_at_once(spark):
         assert rows.agg(F.max("together"), F.count("together")).first() == (1000, 3000)
     finally:
         spark.conf.set(name, before)
+
+
+def test_sessions_hand_few_texts_to_python_at_once(spark):
+    rows = spark.range(0, 3000, 1, 1).mapInArrow(batch_sizes, "length long, together long")
+    assert rows.agg(F.max("together"), F.count("together")).first() == (1000, 3000)
