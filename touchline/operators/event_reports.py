@@ -114,16 +114,15 @@ def period_comparison(events: DataFrame) -> DataFrame:
 TEAM_TYPES = {"shots": "Shot", "passes": "Pass", "pressures": "Pressure", "fouls": "Foul Committed"}
 
 
-def team_counts(events: DataFrame, *snapshot: str) -> DataFrame:
-    """Name and counts of each team in each snapshot, with all events of the snapshot as ``_match_events``.
-
-    The events are aggregated once, per spelling of a team; totals, team counts
-    and the most frequent spelling all derive from that small table
-    (checkpointed, so the events are read once).
-    """
+def name_counts(events: DataFrame, *snapshot: str) -> DataFrame:
+    """Counts of each spelling of a team in each snapshot; ``n`` counts all its events."""
     et = F.col("event_type")
-    per_name = events.groupBy(*snapshot, "team_id", "team_name").agg(
-        *[count_type(et, t).alias(c) for c, t in TEAM_TYPES.items()], F.count(F.lit(1)).alias("n")).checkpoint()
+    return events.groupBy(*snapshot, "team_id", "team_name").agg(
+        *[count_type(et, t).alias(c) for c, t in TEAM_TYPES.items()], F.count(F.lit(1)).alias("n"))
+
+
+def team_totals(per_name: DataFrame, *snapshot: str) -> DataFrame:
+    """Name and counts of each team from ``name_counts``, with all events of the snapshot as ``_match_events``."""
     totals = per_name.groupBy(*snapshot).agg(F.sum("n").alias("_match_events"))
     named = F.when(F.col("team_name").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("team_name").alias("v")))
     teams = (per_name.filter(F.col("team_id").isNotNull()).groupBy(*snapshot, "team_id")
@@ -132,6 +131,16 @@ def team_counts(events: DataFrame, *snapshot: str) -> DataFrame:
     return teams.join(totals, list(snapshot))
 
 
+def team_counts(events: DataFrame, *snapshot: str) -> DataFrame:
+    """Name and counts of each team in each snapshot, with all events of the snapshot as ``_match_events``.
+
+    The events are aggregated once, per spelling of a team; totals, team counts
+    and the most frequent spelling all derive from that small table
+    (checkpointed, so the events are read once).
+    """
+    return team_totals(name_counts(events, *snapshot).checkpoint(), *snapshot)
+
+
 def team_match_columns() -> list[Column]:
     """The columns of the team table, from ``team_counts`` joined to a match row."""
     return [F.col("match_id"), F.col("team_id"), F.col("_name.v").alias("team_name"),
@@ -146,9 +155,14 @@ def all_team_match_stats(current_matches: DataFrame, events: DataFrame) -> DataF
 
     The join to the available matches comes last, after the events are counted.
     """
+    return match_stats(current_matches, team_counts(events, "match_id"))
+
+
+def match_stats(current_matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Team statistics for every available match, from the counts of its teams."""
     available = current_matches.filter(F.col("match_status") == "available").select(
         "match_id", "home_team_id", "away_team_id", "home_score", "away_score")
-    return team_counts(events, "match_id").join(available, "match_id").select(*team_match_columns())
+    return teams.join(available, "match_id").select(*team_match_columns())
 
 
 def team_season_summary(current_matches: DataFrame, events: DataFrame) -> DataFrame:
