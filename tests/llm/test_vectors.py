@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import functions as F
 
+from touchline.llm import approximate_search
 from touchline.llm.approximate_search import largest_products
 from touchline.llm.exact_search import top_products
 from touchline.llm.vectors import usable
@@ -56,3 +57,17 @@ def test_counted_collisions_find_most(spark):
 def test_empty_table(spark):
     rows = usable(spark.createDataFrame([], "vec_id long, embedding array<double>"))
     assert top_products(rows, rows).count() == largest_products(rows, rows).count() == 0
+
+
+def test_windows_start_where_those_of_the_last_query_ended(spark, monkeypatch):
+    monkeypatch.setattr(approximate_search, "nearest", lambda *found: found[5])
+    vectors = np.random.default_rng(3).normal(size=(500, 64))
+    rows = usable(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
+    search = largest_products(rows, rows, 10)
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given, **named: counted.append(1) or count(*given, **named))
+    ids = np.arange(len(vectors))
+    together = search(ids[:50], vectors[:50], ids, vectors)
+    assert len(counted) <= 3 * 50
+    alone = [search(ids[i:i + 1], vectors[i:i + 1], ids, vectors) for i in range(50)]
+    assert (together[1] == np.concatenate([x[1] for x in alone])).all()

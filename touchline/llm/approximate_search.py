@@ -46,23 +46,37 @@ def largest_products(rows: DataFrame, queries: DataFrame, k: int = 20, arrays: i
         rest = np.sqrt(np.maximum(norm**2 - (vectors**2).sum(1), 0))
         lines = projections(vectors.shape[1] + 1, arrays)
         placed = np.hstack((vectors, rest[:, None])) @ lines
-        order = np.argsort(placed, axis=0).T.astype(np.int32)
+        order = np.argsort(placed, axis=0).T
         placed = np.sort(placed, axis=0).T
         sought = (questions * (norm / np.sqrt((questions**2).sum(1)))[:, None]) @ lines[:-1]
         unit = norm / np.sqrt(len(lines))
         wanted = min(len(ids), max(10 * k, int(share * len(ids))))
         most_missed = int((1 - collisions) * len(placed))
         widths = unit * start * growth ** np.arange(40)
-        out = []
-        for query, question, centre in zip(asked, questions, sought, strict=True):
-            for width in widths:
-                low = [x.searchsorted(c - width) for x, c in zip(placed, centre, strict=True)]
-                high = [x.searchsorted(c + width, "right") for x, c in zip(placed, centre, strict=True)]
-                # Counting what the windows miss is less work than what they hold.
-                outside = np.concatenate([y for x, a, b in zip(order, low, high, strict=True) for y in (x[:a], x[b:])])
-                close = np.flatnonzero(np.bincount(outside, minlength=len(ids)) <= most_missed)
-                if len(close) >= wanted:
-                    break
+        edges: dict[int, tuple[list, list]] = {}
+
+        def collided(row: int, step: int) -> np.ndarray:
+            """Vectors that the windows of one query hold in enough arrays."""
+            if step not in edges:
+                # One lookup an array finds the edges of all queries' windows.
+                low = [x.searchsorted(c - widths[step]) for x, c in zip(placed, sought.T, strict=True)]
+                high = [x.searchsorted(c + widths[step], "right") for x, c in zip(placed, sought.T, strict=True)]
+                edges[step] = np.array(low).T.tolist(), np.array(high).T.tolist()
+            low, high = edges[step]
+            # Counting what the windows miss is less work than what they hold.
+            outside = np.concatenate([y for x, a, b in zip(order, low[row], high[row], strict=True) for y in (x[:a], x[b:])])
+            return np.flatnonzero(np.bincount(outside, minlength=len(ids)) <= most_missed)
+
+        step, out = 0, []
+        for row, (query, question) in enumerate(zip(asked, questions, strict=True)):
+            # Wider windows only add vectors, so the search for the narrowest that do starts at the last query's.
+            close = collided(row, step)
+            if len(close) >= wanted:
+                while step and len(fewer := collided(row, step - 1)) >= wanted:
+                    close, step = fewer, step - 1
+            while len(close) < wanted and step < len(widths) - 1:
+                step += 1
+                close = collided(row, step)
             close = close[ids[close] != query]
             scores = (vectors[close] * question).sum(1)
             top = best(scores, k)
