@@ -262,6 +262,15 @@ class TestTokenizers:
         rows.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
         assert sampled_segmentations(spark, f"{tmp_path}/none").count() == 0
 
+    def test_words_known_already_are_not_split_again(self, monkeypatch):
+        text = "a few words, and  a few more " * 3
+        pieces = Lattice(f"{TOKENIZERS}/piece_bpe_32k.model", 1.0)
+        words = units(text)
+        draw = lambda *known: [(x.tolist(), *y) for x, *y in pieces.samples(text, 3, np.random.default_rng(2), *known)]
+        first = draw()
+        monkeypatch.setattr("touchline.llm.segmentations.units", lambda text: 1 / 0)
+        assert draw(words) == first and len(first) == 3
+
     def test_segmentations_come_up_as_often_as_they_should(self):
         pieces, random_ = Lattice(f"{TOKENIZERS}/piece_bpe_32k.model", 0.2), np.random.default_rng(2)
         first: dict = {}

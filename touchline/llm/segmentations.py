@@ -16,6 +16,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -106,7 +107,9 @@ class Lattice:
             ends = self.piece[node] >= 0
             found.append((at[ends], np.full(ends.sum(), length), self.piece[node[ends]], self.weight[node[ends]]))
             if length == 1:
-                spelt = np.setdiff1d(np.arange(len(codes)), at[ends])
+                alone = np.ones(len(codes), bool)
+                alone[at[ends]] = False
+                spelt = np.flatnonzero(alone)
                 one = codes[spelt]
                 found.append((spelt, np.ones_like(spelt), np.where(one < 128, self.bytes[one & 127], -1 - one), np.full(len(spelt), RARE)))
             more = left[at] > length
@@ -148,13 +151,14 @@ class Lattice:
             kept.frombytes(values.tobytes())
         self.known.update(zip(new, (base + ends - lengths).tolist(), strict=True))
 
-    def places(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each character of a text in words, and where the words begin."""
-        words = units(text)
-        if any(x not in self.known for x in words):
+    def places(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each character of a text's words, and where the words begin."""
+        starts = list(map(self.known.get, words))
+        if None in starts:
             self.learn(words)
-        starts = np.array([self.known[x] for x in words], np.int64)
-        lengths = np.array([len(x) for x in words], np.int64)
+            starts = list(map(self.known.get, words))
+        starts = np.array(starts, np.int64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
         begins = np.cumsum(lengths) - lengths
         return np.arange(lengths.sum()) + np.repeat(starts - begins, lengths), begins
 
@@ -165,9 +169,12 @@ class Lattice:
         spell = lambda x: [self.bytes[i] for i in chr(-1 - x).encode("utf-8", "replace")]
         return np.array([i for x in pieces.tolist() for i in ((x,) if x >= 0 else spell(x))], np.int32)
 
-    def samples(self, text: str, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` distinct segmentations: ids, log probability and probability to be among the k."""
-        places, begins = self.places(text)
+    def samples(self, text: str, k: int, random: np.random.Generator, words: list[str] | None = None) -> list[tuple[np.ndarray, float, float]]:
+        """Up to ``k`` distinct segmentations: ids, log probability and probability to be among the k.
+
+        ``words`` are the text's ``units``, if they are known already.
+        """
+        places, begins = self.places(units(text) if words is None else words)
         closed = np.zeros(len(places) + 1, bool)
         closed[begins] = closed[-1] = True
         first, size, ids = np.frombuffer(self.first, np.int64), np.frombuffer(self.size, np.int32), np.frombuffer(self.ids, np.int32)
@@ -176,15 +183,20 @@ class Lattice:
         def walk(at: int) -> np.ndarray:
             """Choices from a character to the end of the text, drawn in all words at once, piece by piece."""
             here = np.concatenate(([at], begins[begins > at])) if at < len(places) else begins[:0]
-            passed, drawn = [here[:0]], [here[:0]]
+            drawn = np.full(len(places), -1)
             while len(here):
                 place = places[here]
-                choice = np.maximum(np.searchsorted(sums, place + 1 - random.random(len(here))), first[place])
-                passed.append(here)
-                drawn.append(choice)
+                sought = place + 1 - random.random(len(here))
+                # A place has few choices, so halving them is less work than a search among all.
+                choice, last = first[place], first[place + 1] - 1
+                for _ in range(int((last - choice).max()).bit_length()):
+                    middle = (choice + last) >> 1
+                    beyond = sums[middle] < sought
+                    choice, last = np.where(beyond, np.minimum(middle + 1, last), choice), np.where(beyond, last, middle)
+                drawn[here] = choice
                 here = here + size[choice]
                 here = here[~closed[here]]
-            return np.concatenate(drawn)[np.argsort(np.concatenate(passed))]
+            return drawn[drawn >= 0]
 
         def opened(path: np.ndarray, begin: int, barred: frozenset, left: float, top: float) -> tuple:
             """The regions that part from ``path`` at ``begin`` or later, with their noisy maxima.
@@ -255,10 +267,12 @@ def segmentations(docs: DataFrame, path: str, k: int = 2, sharpness: float = 1.0
             rows, gathered = [], 0
             for i in range(batch.num_rows):
                 if i % TOGETHER == 0:
-                    pieces.learn(word for text in batch.column(1).slice(i, TOGETHER) for word in set(units(text.as_py())))
-                key, text = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+                    texts = batch.column(1).slice(i, TOGETHER).to_pylist()
+                    words = [units(x) for x in texts]
+                    pieces.learn(chain.from_iterable(words))
+                key, text = batch.column(0)[i].as_py(), texts[i % TOGETHER]
                 random = np.random.default_rng([seed, (key or 0) & (2**63 - 1), zlib.crc32(text.encode("utf-8", "replace"))])
-                for sample, found in enumerate(pieces.samples(text, k, random), 1):
+                for sample, found in enumerate(pieces.samples(text, k, random, words[i % TOGETHER]), 1):
                     rows.append((key, sample, *found))
                     gathered += len(found[0])
                 if gathered > GATHERED:
