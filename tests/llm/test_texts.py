@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm import windows
+from touchline.llm import repeats, windows
 from touchline.llm.byte_repeats import remove_repeated_bytes
 from touchline.llm.near_copies import TOKENS, leaves, near_copies, trees_for, without_near_copies
 from touchline.llm.packing import packed, token_pieces
@@ -18,7 +18,7 @@ from touchline.llm.segmentations import Lattice, decoded, processor, sampled_seg
 from touchline.llm.shards import sharded
 from touchline.llm.tokens import Encoder, long_count, token_count
 from touchline.llm.toxicity import Network, toxicity, train
-from touchline.llm.windows import word_symbols
+from touchline.llm.windows import anchors, byte_symbols, word_symbols
 from touchline.llm.word_repeats import remove_repeated_words
 
 SCHEMA = "doc_id long, text string, kept int, spans string"
@@ -84,6 +84,30 @@ def test_word_windows_that_stood_earlier(docs, hot):
     assert got == want
 
 
+def test_common_lines_are_looked_up_by_stretch_of_text(spark, monkeypatch):
+    """A made-up line that 400 documents share doesn't give a row for each of its windows in each of them."""
+    draw, counts, write = random.Random(8), {}, repeats.written
+    line = "".join(draw.choices("abcdefghij ", k=200))
+    docs = spark.createDataFrame([(i, f"{i:04d}{line}") for i in range(400)], "doc_id long, text string")
+
+    def counted(df, label, *more):
+        table = write(df, label, *more)
+        counts[label] = table.count()
+        return table
+
+    monkeypatch.setattr(repeats, "written", counted)
+    found = repeated_spans(docs, byte_symbols, 50, 25, False, hot=10).collect()
+    assert len(found) == 399
+    assert all({i for x in r.spans for i in range(x.begin, x.end)} >= set(range(4, 204)) for r in found)
+    assert counts["surroundings"] < 5000          # 400 documents have 60,000 such windows
+
+
+def test_anchors_are_spread_evenly_over_buckets():
+    name = anchors(np.random.default_rng(3).integers(97, 123, 200_000).astype(np.uint8), 50, 25)[0]
+    _, there, edges = repeats._bucket_order(name, 20)
+    assert len(there) == 20 and np.diff(edges).max() < 1.3 * len(name) / 20
+
+
 def test_kept_words_are_joined_by_one_space(docs):
     for r in remove_repeated_words(docs, 6).collect():
         assert len(r.kept.split()) == r.n_words - r.n_removed and r.kept == " ".join(r.kept.split())
