@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import repeats, windows
 from touchline.llm.byte_repeats import remove_repeated_bytes
-from touchline.llm.near_copies import TOKENS, leaves, near_copies, trees_for, without_near_copies
+from touchline.llm.near_copies import TOKENS, confirmed, leaves, near_copies, trees_for, without_near_copies
 from touchline.llm.packing import packed, token_pieces
 from touchline.llm.repeats import repeated_spans
 from touchline.llm.segmentations import Lattice, decoded, processor, sampled_segmentations, segmentations, units
@@ -155,6 +155,36 @@ def test_near_copies_equal_an_exhaustive_join(spark):
     assert kept == sorted({x[2] for x in want})
 
 
+def test_documents_somewhat_like_a_large_group_do_not_meet_all_of_it(spark, monkeypatch):
+    """Invented texts: near copies of one text, and others that keep about three quarters of its word pairs."""
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(240):
+        words = list(base)
+        for at in draw.sample(range(150), draw.randint(1, 4) if i % 4 else draw.randint(9, 12)):
+            words[at] = f"x{i}y{at}"
+        texts.append(words)
+    sets = [set(zip(x, x[1:], strict=False)) for x in texts]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 80 * len(one | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if x == high else x for x in group]
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr("touchline.llm.near_copies.confirmed", counted)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc: r.component_id for r in near_copies(docs, 2).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+    assert 30 < len(set(group)) and sum(compared[1:]) < 5 * len(texts)
+
+
 @pytest.mark.parametrize("percent", [50, 60, 80])
 def test_trees_bring_pairs_at_the_threshold_together(percent):
     random_ = np.random.default_rng(5)

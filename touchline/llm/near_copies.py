@@ -8,9 +8,12 @@ The depth grows with the logarithm of the number of sets, which keeps leaves sma
 
 Equal sets are one node from the start.  In each leaf, all are compared with
 the leaf's first member.  Confirmed links join most of a large group of copies
-at once, and only pairs that are still apart are compared afterwards.  So a
-group needs no list of all its pairs.  A 64-bit sketch screens pairs, and the
-full sets confirm every link.
+at once, and only pairs that are still apart are compared afterwards.  In a small
+leaf those are few.  The sets of larger leaves are compared if they share one of
+their rarest shingles, as all linked ones do; what a large group has in common is
+frequent there, so documents that are only somewhat like the group don't meet all
+of its members.  A 64-bit sketch screens the pairs of leaves, and the full sets
+confirm every link.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.repeats import keyed, with_keys
@@ -30,6 +33,8 @@ from touchline.llm.windows import mixed, names, word_symbols
 TOKENS = 64
 #: Rows with whole sets that Python gets at once, and partners of one set that a task compares.
 BATCH, PARTNERS = 500, 2000
+#: Members of a leaf up to which all pairs that are still apart are compared.
+FEW = 8
 RECALL, LEAST_TREES, MOST_TREES = 0.999, 4, 64
 FACTORS = np.random.default_rng(23).integers(1, 2**63, TOKENS, dtype=np.uint64) | np.uint64(1)
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -138,8 +143,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
                     ["node", "key", "sketch"])
 
     met = unique.mapInArrow(descend, "node long, key long, sketch long")
-    crowd = met.groupBy("node").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    met = written(met.join(crowd.select("node", "first"), "node"), "leaves")
+    crowd = met.groupBy("node").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("key").alias("members")).where("first < last")
+    met = written(met.join(crowd.select("node", "first", "members"), "node"), "leaves")
     # J >= 0.8 leaves 6.4 of 64 bits different on average; the margin is more than four deviations.
     apart = (100 - percent) / 200 * TOKENS
     margin = math.ceil(apart + 4.6 * math.sqrt(apart * (1 - apart / TOKENS)))
@@ -150,16 +155,32 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
     sure = confirmed(pairs.select(F.col("first").alias("a"), F.col("key").alias("b")), keys, full, size, percent)
     known = components(sure)
 
-    met = met.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    lead = met.where("key = first").select("node", F.col("component").alias("main"))
-    met = met.join(lead, "node")
-    others = met.where("component <> main").select("node", F.col("key").alias("b"), F.col("sketch").alias("mark"), F.col("component").alias("group"), "main")
-    # Of two outsiders each pair counts once; the first member has met all already.
-    ordered = (F.col("component") == F.col("main")) | (F.col("key") < F.col("b"))
-    rest = met.where("key <> first").drop("main").join(others, "node").where(
-        (F.col("component") != F.col("group")) & ordered & close("sketch", "mark"))
-    more = confirmed(rest.select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")), keys, full, size, percent)
-    linked = components(sure.union(more))
+    met = met.where("members > 2").join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    apart = met.groupBy("node").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    met = written(met.join(apart.select("node"), "node"), "apart")
+    # The first member has met all already.
+    some = met.where((F.col("members") <= FEW) & (F.col("key") != F.col("first"))).select("node", "key", "sketch", "component")
+    others = some.toDF("node", "b", "mark", "group")
+    few = some.join(others, "node").where((F.col("key") < F.col("b")) & (F.col("component") != F.col("group")) & close("sketch", "mark"))
+
+    # Sets that share a rare shingle first meet the one for which it is least rare, the most ordinary of them.
+    rare = rarest(whole_sets(met.where(F.col("members") > FEW).select("key").distinct(), keys, full, size), percent)
+    middle = rare.groupBy("shingle").agg(F.min(F.struct("place", "n", "key")).alias("m")).select(
+        "shingle", F.col("m.place").alias("at"), F.col("m.n").alias("size"), F.col("m.key").alias("b"))
+    enough = (100 + percent) * F.least(F.col("n") - F.col("place"), F.col("size") - F.col("at")) >= percent * (F.col("n") + F.col("size"))
+    grouped = lambda labels: rare.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    heads = middle.join(known.toDF("b", "group"), "b", "left").withColumn("group", F.coalesce("group", "b"))
+    ordinary = grouped(known).join(heads, "shingle").where((F.col("component") != F.col("group")) & enough)
+    pair = F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")
+    sure = sure.union(confirmed(few.select(*pair).union(ordinary.select(*pair)), keys, full, size, percent))
+
+    left = written(grouped(components(sure)), "left")
+    # The smaller set of a pair shares one of even fewer shingles.
+    smaller = left.where((100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n")).select(
+        "shingle", F.col("place").alias("at"), F.col("n").alias("size"), F.col("key").alias("b"), F.col("component").alias("group"))
+    rest = left.join(smaller, "shingle").where(
+        (F.struct("size", "b") < F.struct("n", "key")) & (F.col("component") != F.col("group")) & enough)
+    linked = components(sure.union(confirmed(rest.select(*pair), keys, full, size, percent)))
 
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "key"))
     rows = rows.select("doc", "part", "n_shingles", "key").join(linked, "key", "left").withColumn("component", component)
@@ -168,14 +189,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
         "doc", "part", "n_shingles", "component", F.coalesce("component_id", "doc").alias("component_id"))
 
 
-def confirmed(pairs: DataFrame, keys: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets are similar enough, written.
-
-    A task meets the set of ``a`` once and then those of its partners, one after
-    another.  Very many partners are shared out among tasks.
-    """
-    pairs = written(pairs.distinct(), "pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("key")
+def whole_sets(wanted: DataFrame, keys: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """``key, found``: the full sets of the wanted keys, written."""
     chosen = rows.join(wanted, "key").groupBy("key").agg(F.min(F.struct("doc", "part")).alias("row")).select("key", "row.*")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +201,44 @@ def confirmed(pairs: DataFrame, keys: DataFrame, rows: DataFrame, size: int, per
                                                  ["key", "found"])
 
     sets = keys.join(chosen, ["doc", "part"]).select("key", "body").mapInArrow(build, "key long, found binary").dropDuplicates(["key"])
-    sets = written(sets, "compared", BATCH)
+    return written(sets, "compared", BATCH)
+
+
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``key, n, shingle, place``: the rarest of each set's ``n`` shingles, written.
+
+    ``place`` counts the rarer ones of the set.  All sets are sorted alike, so a
+    pair has at most ``n - place`` shingles in common from the first common one on.
+    Two sets that are similar enough therefore share one of those given here.
+    """
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 50):
+                some = batch.slice(at, 50)
+                found = [np.frombuffer(x.as_py(), np.int64) for x in some.column(1)]
+                n = np.array([len(x) for x in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(some.column(0).to_numpy(), n)), pa.array(np.repeat(n, n)), pa.array(np.concatenate(found))], ["key", "n", "shingle"])
+
+    parts = written(sets.mapInArrow(take_apart, "key long, n long, shingle long"), "shingles", BATCH)
+    counts = parts.groupBy("shingle").agg(F.count("key").alias("sets"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("sets", "shingle")) - 1
+    rare = parts.join(counts, "shingle").withColumn("place", place).where(
+        (F.col("sets") > 1) & (100 * (F.col("n") - F.col("place")) >= percent * F.col("n")))
+    rare = written(rare.select("key", "n", "shingle", "place"), "rarest")
+    discard(sets, parts)
+    return rare
+
+
+def confirmed(pairs: DataFrame, keys: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full sets are similar enough, written.
+
+    A task meets the set of ``a`` once and then those of its partners, one after
+    another.  Very many partners are shared out among tasks.
+    """
+    pairs = written(pairs.distinct(), "pairs")
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("key")
+    sets = whole_sets(wanted, keys, rows, size)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = np.zeros(0, np.uint64)
