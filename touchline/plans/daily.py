daily_load_runs: parse each day's files once

Symptom: daily_load_runs read and parsed a day's files again for every table it wrote, up to five times for event files.
Evidence: Loads run in threads of their own, which have no active Spark session. What such a thread persists is not used by later plans, so these showed a file scan in place of the persisted parse.
Fix: Each loading thread makes the session its active one first. A test checks that all tables of a load come from the persisted parse.
Effect: at 1 GB of input CPU 2247 -> 2467 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 4.00 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 8519 -> 5375 s, shuffle 3.49 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 48.20 -> 23.83 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2795 -> 2896 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 4.00 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -17,6 +17,7 @@ from touchline.operators import listing_files as LF
 from touchline.operators import snapshots as S
 from touchline.operators.joins import semi_join_checked
 from touchline.plans import loading as L
+from touchline.session import activate
 from touchline.sources.bronze import arrival_days, read_arrivals
 from touchline.sources.lasting import Change, LastingTables
 
@@ -125,7 +126,7 @@ def run_days(spark: SparkSession, bronze: str, root: str) -> DataFrame:
     done = set(tables.state()["runs"])
     days = deque(x for x in arrival_days(spark, bronze) if x not in done)
     loads: deque[Future] = deque()
-    with ThreadPoolExecutor(AHEAD) as pool:
+    with ThreadPoolExecutor(AHEAD, initializer=activate, initargs=(spark,)) as pool:
         while days or loads:
             while days and len(loads) < AHEAD:
                 day = days.popleft()

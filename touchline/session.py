@@ -53,6 +53,14 @@ def apply_required_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def activate(spark: SparkSession) -> None:
+    """Make ``spark`` the active session of the current thread.
+
+    A new thread has none, and then later plans don't use what the thread persists.
+    """
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables to.
 
