@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import repeats, windows
 from touchline.llm.byte_repeats import remove_repeated_bytes
-from touchline.llm.near_copies import TOKENS, confirmed, leaves, near_copies, trees_for, without_near_copies
+from touchline.llm.near_copies import TOKENS, confirmed, leaves, near_copies, trees_for, whole_sets, without_near_copies
 from touchline.llm.packing import packed, token_pieces
 from touchline.llm.repeats import repeated_spans
 from touchline.llm.segmentations import Lattice, decoded, processor, sampled_segmentations, segmentations, units
@@ -185,6 +185,22 @@ def test_documents_somewhat_like_a_large_group_do_not_meet_all_of_it(spark, monk
     assert 30 < len(set(group)) and sum(compared[1:]) < 5 * len(texts)
 
 
+def test_texts_are_gone_through_once_for_whole_sets(spark, monkeypatch):
+    """Invented texts: copies with other words at the end, equal rows, and rows without an id or a text."""
+    texts = [" ".join([f"w{x}" for x in range(40)] + [f"x{i}y{x}" for x in range(i % 5)]) for i in range(20)]
+    rows = [*enumerate(texts), (3, texts[3]), (None, texts[0]), (None, None), (30, "something else")]
+    calls = []
+
+    def counted(*given):
+        calls.append(1)
+        return whole_sets(*given)
+
+    monkeypatch.setattr("touchline.llm.near_copies.whole_sets", counted)
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted(r.component_id for r in found) == [0] * 22 + [30, 2**63 - 1]
+    assert len(calls) == 1
+
+
 @pytest.mark.parametrize("percent", [50, 60, 80])
 def test_trees_bring_pairs_at_the_threshold_together(percent):
     random_ = np.random.default_rng(5)

op6_near_copies: read the texts once for all comparisons

Symptom: op6_near_copies shuffled about seven times its input.
Evidence: Each of four steps joined all document texts to fetch the few word sets it needed, 113 MB a time on 0.10 GB of documents. Comparing pairs then shuffled the fetched sets twice, once for each side of a pair.
Fix: The sets that any step may compare are fetched and written once, and later steps filter that table. Both sides of the pairs meet their sets in one join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 797 -> 822 s, shuffle 5.65 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.30 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 4447 -> 4252 s, shuffle 63.92 -> 42.34 GB, spill 13.59 -> 12.24 GB, read 39.85 -> 24.66 GB, longest task 78 -> 68 s, peak JVM execution memory of a task 2290 -> 2827 MB; with hot keys, at 0.6 GB of input CPU 811 -> 888 s, shuffle 2.50 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.07 GB, longest task 46 -> 50 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -152,7 +152,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
 
     heads = met.where("key = first").select("node", F.col("sketch").alias("head"))
     pairs = met.where("key <> first").join(heads, "node").where(close("sketch", "head"))
-    sure = confirmed(pairs.select(F.col("first").alias("a"), F.col("key").alias("b")), keys, full, size, percent)
+    listed = lambda pairs: written(pairs.distinct(), "pairs")
+    pairs = listed(pairs.select(F.col("first").alias("a"), F.col("key").alias("b")))
+    # The texts are long, so they are gone through once, also for sets that may only be compared later.
+    two = pairs.select(F.explode(F.array("a", "b")).alias("key"), F.lit(2).cast("long").alias("members"))
+    wanted = two.union(met.where("members > 2").select("key", "members")).groupBy("key").agg(F.max("members").alias("members"))
+    sets = whole_sets(wanted, keys, full, size)
+    sure = confirmed(pairs, sets, percent)
     known = components(sure)
 
     met = met.where("members > 2").join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -164,7 +170,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
     few = some.join(others, "node").where((F.col("key") < F.col("b")) & (F.col("component") != F.col("group")) & close("sketch", "mark"))
 
     # Sets that share a rare shingle first meet the one for which it is least rare, the most ordinary of them.
-    rare = rarest(whole_sets(met.where(F.col("members") > FEW).select("key").distinct(), keys, full, size), percent)
+    large = F.col("members") > FEW
+    rare = rarest(sets.where(large).join(met.where(large).select("key").distinct(), "key", "left_semi").select("key", "found"), percent)
     middle = rare.groupBy("shingle").agg(F.min(F.struct("place", "n", "key")).alias("m")).select(
         "shingle", F.col("m.place").alias("at"), F.col("m.n").alias("size"), F.col("m.key").alias("b"))
     enough = (100 + percent) * F.least(F.col("n") - F.col("place"), F.col("size") - F.col("at")) >= percent * (F.col("n") + F.col("size"))
@@ -172,7 +179,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
     heads = middle.join(known.toDF("b", "group"), "b", "left").withColumn("group", F.coalesce("group", "b"))
     ordinary = grouped(known).join(heads, "shingle").where((F.col("component") != F.col("group")) & enough)
     pair = F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")
-    sure = sure.union(confirmed(few.select(*pair).union(ordinary.select(*pair)), keys, full, size, percent))
+    sure = sure.union(confirmed(listed(few.select(*pair).union(ordinary.select(*pair))), sets.where("members > 2"), percent))
 
     left = written(grouped(components(sure)), "left")
     # The smaller set of a pair shares one of even fewer shingles.
@@ -180,7 +187,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
         "shingle", F.col("place").alias("at"), F.col("n").alias("size"), F.col("key").alias("b"), F.col("component").alias("group"))
     rest = left.join(smaller, "shingle").where(
         (F.struct("size", "b") < F.struct("n", "key")) & (F.col("component") != F.col("group")) & enough)
-    linked = components(sure.union(confirmed(rest.select(*pair), keys, full, size, percent)))
+    linked = components(sure.union(confirmed(listed(rest.select(*pair)), sets.where(large), percent)))
+    discard(sets)
 
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "key"))
     rows = rows.select("doc", "part", "n_shingles", "key").join(linked, "key", "left").withColumn("component", component)
@@ -190,17 +198,18 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, recall: float
 
 
 def whole_sets(wanted: DataFrame, keys: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """``key, found``: the full sets of the wanted keys, written."""
-    chosen = rows.join(wanted, "key").groupBy("key").agg(F.min(F.struct("doc", "part")).alias("row")).select("key", "row.*")
+    """``key, members, found``: the full sets of the wanted keys, written; ``members`` comes from ``wanted``, once for each key."""
+    chosen = rows.join(wanted, "key").groupBy("key", "members").agg(F.min(F.struct("doc", "part")).alias("row")).select("key", "members", "row.*")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 some = batch.slice(at, BATCH)
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array([shingles(x.as_py(), size).tobytes() for x in some.column(1)], pa.binary())],
-                                                 ["key", "found"])
+                found = pa.array([shingles(x.as_py(), size).tobytes() for x in some.column(2)], pa.binary())
+                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), found], ["key", "members", "found"])
 
-    sets = keys.join(chosen, ["doc", "part"]).select("key", "body").mapInArrow(build, "key long, found binary").dropDuplicates(["key"])
+    texts = keys.join(chosen, ["doc", "part"]).select("key", "members", "body")
+    sets = texts.mapInArrow(build, "key long, members long, found binary").dropDuplicates(["key"])
     return written(sets, "compared", BATCH)
 
 
@@ -226,20 +235,16 @@ def rarest(sets: DataFrame, percent: int) -> DataFrame:
     rare = parts.join(counts, "shingle").withColumn("place", place).where(
         (F.col("sets") > 1) & (100 * (F.col("n") - F.col("place")) >= percent * F.col("n")))
     rare = written(rare.select("key", "n", "shingle", "place"), "rarest")
-    discard(sets, parts)
+    discard(parts)
     return rare
 
 
-def confirmed(pairs: DataFrame, keys: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets are similar enough, written.
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the written pairs ``a, b`` whose full ``sets`` are similar enough, written.
 
     A task meets the set of ``a`` once and then those of its partners, one after
     another.  Very many partners are shared out among tasks.
     """
-    pairs = written(pairs.distinct(), "pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("key")
-    sets = whole_sets(wanted, keys, rows, size)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = np.zeros(0, np.uint64)
         for batch in batches:
@@ -258,13 +263,12 @@ def confirmed(pairs: DataFrame, keys: DataFrame, rows: DataFrame, size: int, per
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     shares = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("shares"))
-    first = shares.join(sets.toDF("a", "found"), "a").select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-                                                             F.lit(None).cast("long").alias("b"), "found")
+    first = shares.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.lit(None).cast("long").alias("b"))
     dealt = pairs.join(shares, "a").select("a", F.pmod(F.xxhash64("b"), "shares").alias("share"), "b")
-    both = first.unionByName(dealt.join(sets.toDF("b", "found"), "b").select("a", "share", "b", "found"))
+    both = first.union(dealt).withColumn("key", F.coalesce("b", "a")).join(sets.select("key", "found"), "key")
     both = both.repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("b")).select("a", "b", "found")
     links = written(both.mapInArrow(compare, "a long, b long"), "confirmed", BATCH)
-    discard(pairs, sets)
+    discard(pairs)
     return links
 
 
