@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import functions as F
 
-from touchline.llm import approximate_search
+from touchline.llm import approximate_search, exact_search
 from touchline.llm.approximate_search import largest_products
 from touchline.llm.exact_search import top_products
 from touchline.llm.vectors import usable
@@ -34,6 +34,20 @@ def test_exact_scores_and_ties(spark):
     assert got == {i: best(usable_rows, i, 5, lambda v: np.floor(v * 256)) for i, _ in usable_rows if i % 50 == 0}
 
 
+def test_lists_with_few_zeros_are_added_as_whole_columns(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "nearest", lambda *found: found[5])
+    numbers = np.random.default_rng(7).integers(-9, 10, (40, 4))
+    numbers[0], numbers[5:, 2], numbers[:, 3] = 0, 0, 0      # one full list, another, a short one and an empty one
+    ids = np.arange(40)
+    rows = usable(spark.createDataFrame([(0, [0.0])], "vec_id long, embedding array<double>"))
+    search = top_products(rows, rows, 39, 1.0)
+    columns, multiply = [], np.multiply
+    monkeypatch.setattr(np, "multiply", lambda *given, **named: columns.append(1) or multiply(*given, **named))
+    queries, found, scores = search(ids, numbers.astype(float), ids, numbers.astype(float))
+    assert len(found) == 40 * 39 and (scores == (numbers[queries] * numbers[found]).sum(1)).all()
+    assert len(columns) == 2 * 3                             # two columns for each of three groups of queries
+
+
 def test_large_components_keep_exact_scores(spark):
     """Only sums that no long can hold are held at its ends."""
     vectors = {0: [1.0, 0.0, 1.0], 1: [1e10, 5.0, 0.0], 2: [2.0**52, 0.0, -(2.0**52)], 3: [1e300, 0.0, 0.0], 4: [-1e300, 1e308, 0.0], 5: [2.0**50, 9.0, 3.0]}

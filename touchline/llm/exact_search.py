op9_top_scores: add nearly full posting lists as whole columns

Symptom: op9_top_scores spent most of its CPU time in Python, summing scores.
Evidence: A single zero in a component made its whole list take the path for sparse lists, which gathers and scatters scores by position. Score tables for 64 queries were also too large for a core's cache.
Fix: Lists of over a quarter of the rows are added as whole columns, whose zeros change nothing, and 16 queries are summed at once. Shorter lists are used as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 134 -> 93 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3539 -> 875 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 82 -> 18 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 106 -> 95 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from touchline.llm.tables import table
 from touchline.llm.vectors import best, nearest, one_per_id, usable
 
-TOGETHER = 64
+#: Queries whose scores are summed at once; with a block's rows, they fit a core's cache.
+TOGETHER = 16
 SAFE = 2.0**62
 LONG = 2**63 - 1
 
@@ -53,18 +54,20 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 5, scale: float =
         numbers, asked_numbers = whole_numbers(vectors, scale), whole_numbers(questions, scale)
         weights, terms = longs(numbers), longs(asked_numbers)
         lists = [np.flatnonzero(x) for x in weights.T]
-        weights = [x[some] for x, some in zip(weights.T, lists, strict=True)]
+        # A list of over a quarter of the rows is kept as a whole column, whose zeros add nothing.
+        weights = [np.ascontiguousarray(x) if 4 * len(some) > len(ids) else x[some] for x, some in zip(weights.T, lists, strict=True)]
+        products = np.empty((TOGETHER, len(ids)), np.int64)
         out = []
         for start in range(0, len(asked), TOGETHER):
             some = terms[start:start + TOGETHER]
-            scores = np.zeros((len(ids), len(some)), np.int64)
+            scores = np.zeros((len(some), len(ids)), np.int64)
             for term in np.flatnonzero(some.any(0)):
-                if len(lists[term]) == len(ids):
-                    scores += weights[term][:, None] * some[:, term]
+                if len(weights[term]) == len(ids):
+                    scores += np.multiply(some[:, term, None], weights[term], out=products[:len(some)])
                 else:
-                    scores[lists[term]] += weights[term][:, None] * some[:, term]
-            mend(scores, numbers, asked_numbers[start:start + TOGETHER])
-            for query, score in zip(asked[start:start + TOGETHER], np.ascontiguousarray(scores.T), strict=True):
+                    scores[:, lists[term]] += some[:, term, None] * weights[term]
+            mend(scores.T, numbers, asked_numbers[start:start + TOGETHER])
+            for query, score in zip(asked[start:start + TOGETHER], scores, strict=True):
                 others = np.flatnonzero(ids != query)
                 top = others[best(score[others], k)]
                 out.append((np.full(len(top), query), ids[top], score[top]))
